@@ -1,40 +1,42 @@
 """Models over postings: the English category from title and skills, and
 salary estimates for postings that do not disclose pay.
 
-The category model is Spark ML's multinomial naive Bayes on hashed title
-words and skill names: training is one distributed aggregation of term
-counts per class, and scoring is a per-row dot product, so both scale with
-the postings. Hashing keeps the feature space fixed, so no vocabulary is
-collected to the driver.
+The category model is Spark ML's multinomial logistic regression on hashed
+title words and word pairs. Training aggregates gradients across the
+cluster (the model is features x classes, independent of the row count) and
+scoring is a per-row dot product. Hashing keeps the feature space fixed, so
+no vocabulary is collected to the driver. Skill names were tried as extra
+terms and lowered held-out accuracy, so the model reads titles only.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.curation import OTHER_CATEGORY
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 _WORD_SPLIT = r"(?U)[^\p{L}\p{N}]+"
 
 
 def _features(df: DataFrame) -> DataFrame:
-    words = F.filter(F.split(F.lower(F.col("title")), _WORD_SPLIT), lambda w: w != "")
-    skills = F.transform(
-        F.filter(F.split(F.coalesce(F.col("skills"), F.lit("")), ";"), lambda s: s != ""),
-        lambda s: F.concat(F.lit("skill:"), s),
-    )
-    return df.withColumn("terms", F.concat(words, skills))
+    # Null-safe even for rows a later filter drops: the optimizer may
+    # evaluate the feature transformers before that filter.
+    title = F.coalesce(F.col("title"), F.lit(""))
+    words = F.filter(F.split(F.lower(title), _WORD_SPLIT), lambda w: w != "")
+    with_words = df.withColumn("_words", words)
+    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(with_words)
+    return pairs.withColumn("terms", F.concat("_words", "_pairs")).drop("_words", "_pairs")
 
 
 def category_from_title(labelled: DataFrame, holdout_mod: int = 5) -> DataFrame:
     """(h_id, held_out, predicted) for postings with a title.
 
-    ``labelled`` has h_id, title, skills and category_en. Postings with
+    ``labelled`` has h_id, title and category_en. Postings with
     ``h_id % holdout_mod == 0`` are held out; the model trains on the other
     postings whose category is known (not 'Other') and predicts a trained
     category for every input row.
@@ -45,8 +47,10 @@ def category_from_title(labelled: DataFrame, holdout_mod: int = 5) -> DataFrame:
     train = rows.filter(~F.col("held_out") & (F.col("category_en") != OTHER_CATEGORY))
     indexer = StringIndexer(inputCol="category_en", outputCol="label", stringOrderType="alphabetAsc")
     tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")
-    model = Pipeline(stages=[indexer, tf, nb]).fit(train)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", family="multinomial", maxIter=50, regParam=0.001
+    )
+    model = Pipeline(stages=[indexer, tf, lr]).fit(train)
     labels = model.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     # The indexer is only needed for training; scoring uses features alone.

@@ -96,6 +96,13 @@ def admitted_landings(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return admitted.select(*POSTING_DOC_COLUMNS)
 
 
+def admitted_keys(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """(seq, id, run_id) of admitted landings: the narrow side of admission."""
+    keys = listed.select("run_id", "id")
+    narrow = docs.select("seq", "id", "run_id").filter(is_posting_id("id"))
+    return narrow.join(keys, ["run_id", "id"], "left_semi").select("seq", "id", "run_id")
+
+
 def posting_details(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """Admitted documents, one row per distinct seq, all columns unchanged."""
     # Rows with the same seq are identical landings, so a distinct over all

@@ -21,28 +21,41 @@ def _h_id() -> Column:
     return F.col("id").cast("bigint")
 
 
-def _doc_struct() -> Column:
-    return F.struct(*[F.col(c) for c in POSTING_DOC_COLUMNS])
-
-
-def first_copies(details: DataFrame, per: list[str] | None = None) -> DataFrame:
-    """One row per posting (per h_id, or per h_id and the ``per`` columns):
+def first_copies(
+    docs: DataFrame, keys: DataFrame | None = None, per: list[str] | None = None
+) -> DataFrame:
+    """One row per posting (per h_id, or per h_id and the ``per`` document
+    columns other than seq, such as run_id):
     its smallest-seq document, plus first_seq, first_run, copies (distinct
-    seq) and runs (distinct run_id)."""
-    keys = [_h_id().alias("h_id")] + [F.col(c) for c in (per or [])]
-    agg = details.groupBy(*keys).agg(
-        F.min_by(_doc_struct(), F.col("seq")).alias("doc"),
+    seq) and runs (distinct run_id).
+
+    ``docs`` are landed documents (identical copies may repeat); ``keys``,
+    when given, are the (seq, id, run_id) rows that count. The winner of
+    each posting is found on those narrow columns; the wide documents are
+    then joined once on the winning seq.
+    """
+    per = per or []
+    narrow = (keys if keys is not None else docs).select("seq", "id", "run_id", *per)
+    grouping = [_h_id().alias("h_id")] + [F.col(c) for c in per]
+    winners = narrow.groupBy(*grouping).agg(
+        F.min("seq").alias("first_seq"),
         F.count_distinct("seq").alias("copies"),
         F.count_distinct("run_id").alias("runs"),
     )
-    return agg.select(
+    # Identical copies agree on every column, so a hash distinct removes
+    # them; when the join shuffles by seq that partitioning already clusters
+    # the distinct, so no further exchange is needed.
+    wide = docs.join(
+        winners.select("h_id", "first_seq", "copies", "runs"), F.col("seq") == F.col("first_seq")
+    ).distinct()
+    return wide.select(
         "h_id",
-        F.col("doc.seq").alias("first_seq"),
-        F.col("doc.run_id").alias("first_run"),
+        "first_seq",
+        F.col("run_id").alias("first_run"),
         "copies",
         "runs",
-        *[F.col(f"doc.{c}").alias(c) for c in POSTING_DOC_COLUMNS if c not in ("seq", "run_id")],
-        *[c for c in (per or [])],
+        *[c for c in POSTING_DOC_COLUMNS if c not in ("seq", "run_id")],
+        *[F.col(c) for c in per],
     )
 
 
@@ -95,13 +108,14 @@ def vacancies(staged: DataFrame) -> DataFrame:
     return staged.select(*VACANCY_COLUMNS)
 
 
-def posting_changes(details: DataFrame) -> DataFrame:
+def posting_changes(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Postings whose parsed content differs between runs.
 
-    Per id and run the smallest-seq copy is parsed; a posting is reported
-    when at least two runs' parsed rows differ (NULLs compare equal).
+    Per id and run the smallest-seq admitted copy (``keys`` says which
+    landings are admitted) is parsed; a posting is reported when at least
+    two runs' parsed rows differ (NULLs compare equal).
     """
-    per_run = first_copies(details, per=["run_id"])
+    per_run = first_copies(docs, keys=keys, per=["run_id"])
     parsed = per_run.select(*parsed_columns(), "run_id")
     content = F.struct(*[F.col(c) for c in VACANCY_COLUMNS])
     pay = F.struct("min_salary", "max_salary", "currency")

@@ -47,11 +47,16 @@ class Collection:
     def quarantine(self) -> DataFrame:
         return listing.docs_quarantine(self.docs, self.listed)
 
+    @cached_property
+    def admitted(self) -> DataFrame:
+        """(seq, id, run_id) of the landings their run listed."""
+        return listing.admitted_keys(self.docs, self.listed)
+
     @cached_property
     def first(self) -> DataFrame:
-        # Identical landings share a seq; min_by and count(distinct seq) make
-        # them count once, so no separate distinct pass is needed here.
-        return postings.first_copies(listing.admitted_landings(self.docs, self.listed))
+        # Admission and the winning seq are settled on narrow columns; each
+        # winning document is then read once.
+        return postings.first_copies(self.docs, keys=self.admitted)
 
     @cached_property
     def staged(self) -> DataFrame:

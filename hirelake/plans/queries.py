@@ -89,7 +89,8 @@ def skill_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings whose parsed content changed between runs."""
-    return postings.posting_changes(_collection(spark, data_dir).details)
+    c = _collection(spark, data_dir)
+    return postings.posting_changes(c.docs, c.admitted)
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,12 +356,9 @@ def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Models ------------------------------------------------------------------
 
 def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted English category from title and skills (naive Bayes)."""
+    """Predicted English category from the posting title."""
     cur = _curation(spark, data_dir)
-    labelled = cur.prepared.select("h_id", "title", "skills", "category_en")
-    # The model reads the stored skills list, not the curated one.
-    labelled = labelled.drop("skills").join(cur.stored_vacancies.select("h_id", "skills"), "h_id")
-    return learning.category_from_title(labelled)
+    return learning.category_from_title(cur.prepared.select("h_id", "title", "category_en"))
 
 
 def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,14 +400,14 @@ def _all_runs(c: Collection) -> list[int]:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every run in order into a fresh store; rows inserted per table."""
     c = _collection(spark, data_dir)
-    return loading.incremental_load(spark, c.details, _all_runs(c), work_dir(spark, "store"))
+    return loading.incremental_load(spark, c.docs, c.admitted, _all_runs(c), work_dir(spark, "store"))
 
 
 def new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links each run's load added, with that run."""
     c = _collection(spark, data_dir)
     root = work_dir(spark, "store")
-    loading.incremental_load(spark, c.details, _all_runs(c), root).collect()
+    loading.incremental_load(spark, c.docs, c.admitted, _all_runs(c), root).collect()
     return loading.links_by_run(loading.TableStore(spark, root))
 
 
@@ -422,7 +420,7 @@ def new_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
         return c.vacancies.limit(0)
     median_run = runs[(len(runs) - 1) // 2]
     stored = c.staged.filter(F.col("first_run") < F.lit(median_run))
-    batch = loading.run_batch(c.details, median_run)
+    batch = loading.run_batch(c.docs, c.admitted, median_run)
     return loading.new_rows_by_key(batch, stored)
 
 

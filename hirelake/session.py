@@ -29,11 +29,18 @@ def build_session(
     app_name: str = "hirelake",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``driver_memory`` only applies when this call starts the JVM (local mode
+    runs every task inside the driver).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
