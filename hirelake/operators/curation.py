@@ -16,7 +16,6 @@ from hirelake.functions.lookup import (
     MAX_BROADCAST_ROWS,
     broadcast_if_small,
     dictionary_map,
-    row_count_at_most,
     translate,
 )
 from hirelake.functions.text import DEFAULT_CITY, DEFAULT_COUNTRY, strip_ws
@@ -80,11 +79,12 @@ def prepare_postings(vacancies: DataFrame, lookups: Lookups) -> DataFrame:
             F.col("location")
         ),
     ).withColumn("country", F.lit(DEFAULT_COUNTRY))
+    small = lookups.small
     filled = translate_skill_tokens(filled, "skills", lookups.dictionary("skill_pass2"))
-    filled = translate(filled, "location", lookups.dictionary("location"))
+    filled = translate(filled, "location", lookups.dictionary("location"), small=small)
     filled = translate(
         filled, "category", lookups.dictionary("category"), out_column="category_en",
-        default=F.lit(OTHER_CATEGORY),
+        default=F.lit(OTHER_CATEGORY), small=small,
     )
     enriched = (
         filled.withColumn("min_salary_usd", currency.to_usd_cents("min_salary", "currency"))
@@ -97,31 +97,38 @@ def prepare_postings(vacancies: DataFrame, lookups: Lookups) -> DataFrame:
 
 def relevant_postings(prepared: DataFrame, lookups: Lookups) -> DataFrame:
     """Prepared postings whose English category is allowlisted."""
-    allow = broadcast_if_small(lookups.category_allowlist.select("category_en").distinct())
+    allow = lookups.category_allowlist.select("category_en").distinct()
+    allow = F.broadcast(allow) if lookups.small else allow
     return prepared.join(allow, "category_en", "left_semi").select(*CLEAN_VACANCIES.fieldNames())
 
 
 def translate_companies(relevant: DataFrame, lookups: Lookups) -> DataFrame:
     """Company names through the company dictionary; a miss keeps the name."""
-    return translate(relevant, "company", lookups.dictionary("company")).select(
+    return translate(relevant, "company", lookups.dictionary("company"), small=lookups.small).select(
         *CLEAN_VACANCIES.fieldNames()
     )
 
 
 def translated_company_dimension(companies: DataFrame, lookups: Lookups) -> DataFrame:
     """The company dimension with translated names; ids and websites kept."""
-    return translate(companies, "name", lookups.dictionary("company")).select("id", "name", "website")
+    return translate(companies, "name", lookups.dictionary("company"), small=lookups.small).select(
+        "id", "name", "website"
+    )
 
 
 def merge_skill_synonyms(skills: DataFrame, lookups: Lookups) -> DataFrame:
     """(id, name1, canonical_id): names after the first translation pass, and
     the smallest id sharing each translated name."""
-    renamed = translate(skills, "name", lookups.dictionary("skill_pass1"), out_column="name1")
+    renamed = translate(
+        skills, "name", lookups.dictionary("skill_pass1"), out_column="name1", small=lookups.small
+    )
     canonical = renamed.groupBy("name1").agg(F.min("id").alias("canonical_id"))
     return renamed.join(canonical, "name1").select("id", "name1", "canonical_id")
 
 
-def curate_links(links: DataFrame, merge: DataFrame, clean_postings: DataFrame) -> DataFrame:
+def curate_links(
+    links: DataFrame, merge: DataFrame, clean_postings: DataFrame, remap_small: bool | None = None
+) -> DataFrame:
     """Links with skill ids replaced by canonical ids, distinct, limited to
     the clean postings.
 
@@ -132,7 +139,10 @@ def curate_links(links: DataFrame, merge: DataFrame, clean_postings: DataFrame)
     remap = merge.filter(F.col("canonical_id") != F.col("id")).select(
         F.col("id").alias("skill_id"), "canonical_id"
     )
-    remap = broadcast_if_small(remap, MAX_BROADCAST_ROWS)
+    if remap_small is None:
+        remap = broadcast_if_small(remap, MAX_BROADCAST_ROWS)
+    elif remap_small:
+        remap = F.broadcast(remap)
     merged = links.join(remap, "skill_id", "left").select(
         "h_id", F.coalesce(F.col("canonical_id"), F.col("skill_id")).alias("skill_id")
     )
@@ -154,10 +164,9 @@ def curate_skills(clean_links: DataFrame, merge: DataFrame, lookups: Lookups) ->
     time and typed. Two ids may share a name again; both stay."""
     in_use = clean_links.select(F.col("skill_id").alias("id")).distinct()
     named = merge.filter(F.col("id") == F.col("canonical_id")).join(in_use, "id", "left_semi")
-    named = translate(named, "name1", lookups.dictionary("skill_pass2"), out_column="name")
+    named = translate(named, "name1", lookups.dictionary("skill_pass2"), out_column="name", small=lookups.small)
     types = skill_type_table(lookups)
-    small = row_count_at_most(types, MAX_BROADCAST_ROWS)
-    typed = named.join(F.broadcast(types) if small else types, "name", "left")
+    typed = named.join(F.broadcast(types) if lookups.small else types, "name", "left")
     return typed.select(
         "id", "name", F.coalesce(F.col("skill_type"), F.lit(DEFAULT_SKILL_TYPE)).alias("skill_type")
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.lookup import broadcast_if_small
 from hirelake.functions.text import DEFAULT_CITY
 from hirelake.sources.landed import Lookups
 
@@ -102,7 +103,7 @@ def dictionary_gaps(
     Each source is aggregated first; only the aggregated values meet the
     (size-checked, broadcast) dictionary."""
     def gaps(values: DataFrame, name: str) -> DataFrame:
-        covered = F.broadcast(lookups.dictionary(name).select(F.col("source").alias("value")))
+        covered = broadcast_if_small(lookups.dictionary(name).select(F.col("source").alias("value")))
         return values.join(covered, "value", "left_anti").select(F.lit(name).alias("dict"), "value", "n")
 
     def counted(df: DataFrame, expr: F.Column) -> DataFrame:

@@ -85,7 +85,8 @@ class Collection:
 
     @cached_property
     def links(self) -> DataFrame:
-        return dims.posting_skill_links(self.staged, self.skills)
+        links = dims.posting_skill_links(self.staged, self.skills)
+        return links.checkpoint(eager=True) if self.materialize else links
 
     def stored_tables(self) -> dict[str, DataFrame]:
         return {
@@ -139,7 +140,8 @@ class Curation:
 
     @cached_property
     def vacancies(self) -> DataFrame:
-        return cur.translate_companies(self.relevant, self.lookups)
+        # Read by the clean links and by most reports: computed once.
+        return cur.translate_companies(self.relevant, self.lookups).checkpoint(eager=True)
 
     @cached_property
     def skill_merge(self) -> DataFrame:
@@ -147,7 +149,12 @@ class Curation:
 
     @cached_property
     def links(self) -> DataFrame:
-        return cur.curate_links(self.stored_links, self.skill_merge, self.vacancies)
+        # The remap holds at most twice as many ids as the first-pass
+        # dictionary has entries, so a small dictionary proves it small.
+        links = cur.curate_links(
+            self.stored_links, self.skill_merge, self.vacancies, remap_small=self.lookups.small or None
+        )
+        return links.checkpoint(eager=True)
 
     @cached_property
     def skills(self) -> DataFrame:

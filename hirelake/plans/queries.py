@@ -23,8 +23,11 @@ from hirelake.sources.landed import LandedData
 from hirelake.streaming import ingest
 
 
-def _collection(spark: SparkSession, data_dir: str) -> Collection:
-    return Collection.from_folder(spark, data_dir)
+def _collection(spark: SparkSession, data_dir: str, shared: bool = True) -> Collection:
+    """The collection of a landing folder. ``shared`` materializes the
+    staged postings once for jobs that read them several times; jobs that
+    read them once stream straight through."""
+    return Collection.from_folder(spark, data_dir, materialize=shared)
 
 
 def _curation(spark: SparkSession, data_dir: str) -> Curation:
@@ -63,7 +66,7 @@ def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 12-column vacancies rows."""
-    return _collection(spark, data_dir).vacancies
+    return _collection(spark, data_dir, shared=False).vacancies
 
 
 def dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def posting_skill_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw skill spellings behind each normalized name, with counts."""
-    return dims.skill_spelling_variants(_collection(spark, data_dir).staged)
+    return dims.skill_spelling_variants(_collection(spark, data_dir, shared=False).staged)
 
 
 def posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +98,17 @@ def posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per day between publication and first landing."""
-    return postings.publication_lag(_collection(spark, data_dir).staged)
+    return postings.publication_lag(_collection(spark, data_dir, shared=False).staged)
 
 
 # --- Reporting views ---------------------------------------------------------
 
-def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return views.view_builders(_collection(spark, data_dir).stored_tables())[name]()
+def _view(spark: SparkSession, data_dir: str, name: str, shared: bool = True) -> DataFrame:
+    return views.view_builders(_collection(spark, data_dir, shared).stored_tables())[name]()
 
 
 def vw_vacancies_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _view(spark, data_dir, "vw_vacancies_full")
+    return _view(spark, data_dir, "vw_vacancies_full", shared=False)
 
 
 def vw_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +116,11 @@ def vw_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vw_salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _view(spark, data_dir, "vw_salary_by_category")
+    return _view(spark, data_dir, "vw_salary_by_category", shared=False)
 
 
 def vw_daily_posting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _view(spark, data_dir, "vw_daily_posting_trend")
+    return _view(spark, data_dir, "vw_daily_posting_trend", shared=False)
 
 
 def vw_top_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,7 @@ def vw_top_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vw_location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _view(spark, data_dir, "vw_location_heatmap")
+    return _view(spark, data_dir, "vw_location_heatmap", shared=False)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +138,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both salary bounds under each of the four dollar rules."""
-    v = _collection(spark, data_dir).vacancies
+    v = _collection(spark, data_dir, shared=False).vacancies
     cols = [F.col("h_id")]
     for label, rule in currency.PRESETS.items():
         suffix = label.lower()
@@ -158,7 +161,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored vacancies column: type, NULL and non-NULL counts."""
-    return reports.null_profile(_collection(spark, data_dir).vacancies)
+    return reports.null_profile(_collection(spark, data_dir, shared=False).vacancies)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +223,7 @@ def skills_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.company_name_variants(_collection(spark, data_dir).vacancies)
+    return reports.company_name_variants(_collection(spark, data_dir, shared=False).vacancies)
 
 
 # --- Notebook reports --------------------------------------------------------
@@ -292,7 +295,7 @@ def salary_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_company_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_company_trend(_collection(spark, data_dir).vacancies)
+    return reports.monthly_company_trend(_collection(spark, data_dir, shared=False).vacancies)
 
 # --- Quality and audits ------------------------------------------------------
 
@@ -302,7 +305,7 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.salary_outliers(_collection(spark, data_dir).vacancies)
+    return quality.salary_outliers(_collection(spark, data_dir, shared=False).vacancies)
 
 
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +391,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the exported vacancies CSV back with declared types."""
     folder = work_dir(spark, "csv")
-    csv_io.write_csv(_collection(spark, data_dir).vacancies, f"{folder}/vacancies")
+    csv_io.write_csv(_collection(spark, data_dir, shared=False).vacancies, f"{folder}/vacancies")
     return csv_io.read_csv(spark, f"{folder}/vacancies", STORED_TABLES["vacancies"])
 
 
@@ -400,14 +403,16 @@ def _all_runs(c: Collection) -> list[int]:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every run in order into a fresh store; rows inserted per table."""
     c = _collection(spark, data_dir)
-    return loading.incremental_load(spark, c.docs, c.admitted, _all_runs(c), work_dir(spark, "store"))
+    keys = c.admitted.checkpoint(eager=True)
+    return loading.incremental_load(spark, c.docs, keys, _all_runs(c), work_dir(spark, "store"))
 
 
 def new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links each run's load added, with that run."""
     c = _collection(spark, data_dir)
     root = work_dir(spark, "store")
-    loading.incremental_load(spark, c.docs, c.admitted, _all_runs(c), root).collect()
+    keys = c.admitted.checkpoint(eager=True)
+    loading.incremental_load(spark, c.docs, keys, _all_runs(c), root).collect()
     return loading.links_by_run(loading.TableStore(spark, root))
 
 

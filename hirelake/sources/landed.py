@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.functions.lookup import MAX_BROADCAST_ROWS, row_count_at_most
 
 
 def _table_path(folder: str, name: str) -> str:
@@ -56,6 +58,15 @@ class Lookups:
     skill_classes: DataFrame
     category_allowlist: DataFrame
 
+    @cached_property
+    def small(self) -> bool:
+        """True when every lookup table is within the broadcast bound. One
+        bounded count per table covers every dictionary inside it."""
+        return all(
+            row_count_at_most(t, MAX_BROADCAST_ROWS)
+            for t in (self.label_map, self.skill_classes, self.category_allowlist)
+        )
+
     def dictionary(self, name: str) -> DataFrame:
         """One dictionary as (source, target), one row per source."""
         return (
