@@ -42,12 +42,12 @@ def first_copies(
         F.count_distinct("seq").alias("copies"),
         F.count_distinct("run_id").alias("runs"),
     )
-    # Identical copies agree on every column, so a hash distinct removes
-    # them; when the join shuffles by seq that partitioning already clusters
-    # the distinct, so no further exchange is needed.
+    # Identical copies share their seq, so one row per seq remains. Keyed by
+    # seq alone, the step lets unused document columns be pruned down to the
+    # scan, and after a join shuffled by seq it needs no further exchange.
     wide = docs.join(
         winners.select("h_id", "first_seq", "copies", "runs"), F.col("seq") == F.col("first_seq")
-    ).distinct()
+    ).dropDuplicates(["seq"])
     return wide.select(
         "h_id",
         "first_seq",
