@@ -47,8 +47,11 @@ def posting_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def docs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected landings with the reason, one row per seq."""
-    return _collection(spark, data_dir).quarantine
+    """Rejected landings with the reason, one row per seq, written to a
+    quarantine table and read back from it."""
+    path = f"{work_dir(spark, 'quarantine')}/docs_quarantine"
+    _collection(spark, data_dir, shared=False).quarantine.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def listed_without_doc(spark: SparkSession, data_dir: str) -> DataFrame:
