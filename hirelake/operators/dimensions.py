@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.ids import with_dense_ids
-from hirelake.functions.lookup import broadcast_if_small
+from hirelake.functions.joins import join_dimension
 from hirelake.functions.text import normalize_skill
 
 
@@ -73,14 +73,13 @@ def posting_skill_names(staged: DataFrame) -> DataFrame:
 def posting_skill_links(staged: DataFrame, skills: DataFrame) -> DataFrame:
     """(h_id, skill_id): distinct pairs linking postings to skill ids.
 
-    The join on the skill name is skewed towards popular skills. A skill
-    dimension within the broadcast bound (checked by a bounded count) is
-    broadcast, so no posting-side shuffle happens; a larger one is joined
-    by shuffle and adaptive execution splits the hot partitions.
+    The join on the skill name is skewed towards popular skills: a small
+    skill dimension is broadcast, a large one is joined with the hot names
+    salted (``join_dimension``).
     """
     pairs = posting_skill_names(staged)
-    names = broadcast_if_small(skills.select(F.col("id").alias("skill_id"), "name"))
-    return pairs.join(names, "name").select("h_id", "skill_id")
+    names = skills.select(F.col("id").alias("skill_id"), "name")
+    return join_dimension(pairs, names, "name", spread_by=["h_id"]).select("h_id", "skill_id")
 
 
 def skill_spelling_variants(staged: DataFrame) -> DataFrame:

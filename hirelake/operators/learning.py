@@ -17,6 +17,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.joins import join_dimension
 from hirelake.operators.curation import OTHER_CATEGORY
 
 NUM_FEATURES = 1 << 16
@@ -89,9 +90,9 @@ def salary_estimate(clean: DataFrame, links: DataFrame, skills: DataFrame, min_s
         .agg(F.percentile_approx(F.col("min_salary_usd").cast("double"), 0.5, 10_000).alias("skill_median"))
     )
     unpaid = clean.filter(F.col("min_salary_usd").isNull()).select("h_id", "category_en", "location")
+    unpaid_links = links.join(unpaid.select("h_id"), "h_id", "left_semi")
     skill_view = (
-        links.join(unpaid.select("h_id"), "h_id", "left_semi")
-        .join(per_skill, "skill_id")
+        join_dimension(unpaid_links, per_skill, "skill_id", spread_by=["h_id"])
         .groupBy("h_id")
         .agg(F.avg("skill_median").alias("skill_min_usd"))
     )

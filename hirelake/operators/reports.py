@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.ids import with_dense_ids
+from hirelake.functions.joins import join_dimension
 from hirelake.functions.text import has_russian_letter, name_key
 
 
@@ -190,7 +191,8 @@ def salary_ranking(clean: DataFrame) -> DataFrame:
 def skill_demand_by_category(clean_links: DataFrame, clean_skills: DataFrame, clean: DataFrame) -> DataFrame:
     """(category_en, skill_name, mentions, postings)."""
     linked = clean_links.join(clean.select("h_id", "category_en"), "h_id")
-    named = linked.join(clean_skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill_name")), "skill_id")
+    names = clean_skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill_name"))
+    named = join_dimension(linked, names, "skill_id", spread_by=["h_id"])
     return named.groupBy("category_en", "skill_name").agg(
         _count().alias("mentions"), F.count_distinct("h_id").alias("postings")
     )
@@ -201,7 +203,8 @@ def salary_by_skill(clean_links: DataFrame, clean_skills: DataFrame, clean: Data
     median of that minimum (each posting counted once per name)."""
     paid = clean.filter(F.col("min_salary_usd").isNotNull()).select("h_id", "min_salary_usd")
     linked = clean_links.join(paid, "h_id")
-    named = linked.join(clean_skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill_name")), "skill_id")
+    names = clean_skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill_name"))
+    named = join_dimension(linked, names, "skill_id", spread_by=["h_id"])
     once = named.select("skill_name", "h_id", "min_salary_usd").distinct()
     return once.groupBy("skill_name").agg(
         _count().alias("postings"), F.median("min_salary_usd").cast("double").alias("median_min_usd")
