@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 WS_CLASS = r"[\s\x{1c}-\x{1f}]"
 WS_RUN = r"(?U)" + WS_CLASS + "+"
-_WS_EDGES = r"(?U)^" + WS_CLASS + "+|" + WS_CLASS + "+$"
+
+# The characters Python's str.strip() removes: ASCII tab to carriage
+# return, U+001C to U+001F, space, U+0085, no-break space, U+1680,
+# U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Bracketed notes removed from a title to get the position: each shortest
 # "(...)" or "[...]", scanning from the left.
@@ -39,8 +47,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace runs (Python ``str.strip``)."""
-    return F.regexp_replace(_col(c), _WS_EDGES, "")
+    """Remove leading and trailing whitespace (Python ``str.strip``); a
+    character-set trim, so no regular expression runs per value."""
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
