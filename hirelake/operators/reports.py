@@ -219,6 +219,19 @@ def salary_by_location(clean: DataFrame) -> DataFrame:
     )
 
 
+def skill_demand_trend(clean_links: DataFrame, clean_skills: DataFrame, clean: DataFrame) -> DataFrame:
+    """(skill_name, month, postings): relevant postings per clean skill name
+    and publication month (first day of the month), each posting once per
+    name even when two ids share it."""
+    dated = clean.filter(F.col("publish_date").isNotNull()).select(
+        "h_id", F.trunc("publish_date", "month").alias("month")
+    )
+    linked = clean_links.join(dated, "h_id")
+    names = clean_skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill_name"))
+    named = join_dimension(linked, names, "skill_id", spread_by=["h_id"])
+    return named.groupBy("skill_name", "month").agg(F.count_distinct("h_id").alias("postings"))
+
+
 def monthly_company_trend(vacancies: DataFrame) -> DataFrame:
     v = vacancies.filter(F.col("company").isNotNull() & F.col("publish_date").isNotNull())
     return v.groupBy("company", F.trunc("publish_date", "month").alias("month")).agg(_count().alias("postings"))

@@ -297,6 +297,12 @@ def salary_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.salary_by_location(_curation(spark, data_dir).vacancies)
 
 
+def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relevant postings per clean skill and publication month."""
+    cur = _curation(spark, data_dir)
+    return reports.skill_demand_trend(cur.links, cur.skills, cur.vacancies)
+
+
 def monthly_company_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_company_trend(_collection(spark, data_dir, shared=False).vacancies)
 

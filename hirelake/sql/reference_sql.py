@@ -391,6 +391,12 @@ SELECT location, count(*) AS postings, count(min_salary_usd) AS disclosed,
        median(CAST(min_salary_usd AS DOUBLE)) AS median_min_usd
 FROM clean_vacancies GROUP BY location
 """
+SKILL_DEMAND_TREND = """
+SELECT s.name AS skill_name, CAST(date_trunc('month', v.publish_date) AS DATE) AS month,
+       count(DISTINCT l.h_id) AS postings
+FROM clean_links l JOIN clean_skills s ON s.id = l.skill_id JOIN clean_vacancies v ON v.h_id = l.h_id
+WHERE v.publish_date IS NOT NULL GROUP BY 1, 2
+"""
 MONTHLY_COMPANY_TREND = """
 SELECT company, CAST(date_trunc('month', publish_date) AS DATE) AS month, count(*) AS postings
 FROM vacancies WHERE company IS NOT NULL AND publish_date IS NOT NULL GROUP BY 1, 2
@@ -508,6 +514,7 @@ _QUERIES = {
     "salary_by_skill": SALARY_BY_SKILL,
     "salary_by_location": SALARY_BY_LOCATION,
     "monthly_company_trend": MONTHLY_COMPANY_TREND,
+    "skill_demand_trend": SKILL_DEMAND_TREND,
     "listed_without_doc": LISTED_WITHOUT_DOC,
     "publication_lag": PUBLICATION_LAG,
     "salary_outliers": SALARY_OUTLIERS,
