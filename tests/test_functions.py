@@ -70,6 +70,9 @@ def test_dense_ids_match_sorting(spark):
     keys = rng.sample(range(1, 10_000_000), 3000)
     rows = [(k, rng.randrange(5)) for k in keys]
     df = spark.createDataFrame(rows, "k long, pos int").repartition(7)
-    got = {r["k"]: r["id"] for r in with_dense_ids(df, ["k", "pos"], num_ranges=5).collect()}
     expected = {k: i + 1 for i, (k, _) in enumerate(sorted(rows))}
-    assert got == expected
+    # The range-by-range path, then the small-input window path.
+    ranged = with_dense_ids(df, ["k", "pos"], num_ranges=5, small_rows=0)
+    assert {r["k"]: r["id"] for r in ranged.collect()} == expected
+    windowed = with_dense_ids(df, ["k", "pos"])
+    assert {r["k"]: r["id"] for r in windowed.collect()} == expected
