@@ -119,7 +119,7 @@ def docs_quarantine(docs: DataFrame, listed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
     )
     marks = listed.select("run_id", "id", F.lit(True).alias("_listed"))
-    judged = per_seq.join(marks, ["run_id", "id"], "left").select(
+    classified = per_seq.join(marks, ["run_id", "id"], "left").select(
         "seq",
         "run_id",
         "id",
@@ -129,7 +129,7 @@ def docs_quarantine(docs: DataFrame, listed: DataFrame) -> DataFrame:
         .alias("reason"),
         "copies",
     )
-    return judged.filter(F.col("reason").isNotNull())
+    return classified.filter(F.col("reason").isNotNull())
 
 
 def listed_without_doc(listed: DataFrame, details: DataFrame) -> DataFrame:
