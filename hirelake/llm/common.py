@@ -7,6 +7,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import work_dir
+
 # A word is a run of anything but a space or the control characters tab to
 # carriage return. bytes.split() without arguments splits on the same bytes.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,6 +19,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back. That cuts its lineage
+    like a checkpoint, in a columnar form of a fraction of the size."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of ``text``; NULL has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

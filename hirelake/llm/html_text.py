@@ -179,6 +179,8 @@ class _Page(HTMLParser):
         attrs = dict(attributes)
         if tag in LINES or tag in SPACED:
             self._close({"p"}, {"table", "td", "th", "caption", "button", "object"})
+        if tag in _CELLS | _ROWS | {"tr", "caption"} and not self.open["table"]:
+            return  # means nothing outside a table
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         if tag in _CELLS and self.stack[-1].tag in {"table"} | _ROWS:
@@ -196,6 +198,8 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag("br", [])
+        elif tag == "p" and not self.open["p"]:
+            self.stack[-1].parts.append(_Break(2))
         elif self.open[tag]:
             self._close({tag}, {"table"} if tag in _CELLS | {"tr", "li", "p"} else set())
 
@@ -226,27 +230,32 @@ class _Page(HTMLParser):
         while found and len(self.stack) > found:
             self._pop()
 
+    def _around(self, tags: set[str]) -> _Element | None:
+        """The nearest open element of ``tags`` within the innermost table."""
+        for one in reversed(self.stack):
+            if one.tag in tags:
+                return one
+            if one.tag == "table":
+                break
+        return None
+
     def _pop(self) -> None:
         one = self.stack.pop()
         self.open[one.tag] -= 1
         above, tag, parts = self.stack[-1], one.tag, one.parts
         if one.hidden:
             return
-        if tag in _CELLS:
+        if tag in _CELLS and (row := self._around({"tr"})):
             span = one.attrs.get("colspan") or ""
             span = min(max(int(span), 1), MAX_SPAN) if span.isdecimal() and len(span) < 10 else 1
-            above.rows.append((_lay_out(parts), span))
-            return
-        if tag == "tr":
-            above.rows.append(one.rows)
-            above.parts += parts
+            row.rows.append((_lay_out(parts), span))
             return
-        if tag in _ROWS:
-            above.rows += one.rows
+        if tag in _ROWS | {"tr"} and (table := self._around({"table"} | _ROWS)):
+            table.rows += [one.rows] if tag == "tr" else one.rows
             above.parts += parts
             return
         if tag == "table":
-            parts += [_Break(1), _Fixed(_table([r for r in one.rows if isinstance(r, list)]))]
+            parts += [_Break(1), _Fixed(_table(one.rows))]
         elif tag == "li":
             marker = "- "
             if above.tag == "ol":

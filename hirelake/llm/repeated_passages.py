@@ -36,8 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.common import slices
-from hirelake.session import ensure_checkpoint_dir
+from hirelake.llm.common import slices, stored
 
 PREFIX = 8
 # Text split into words at a time, in bytes.
@@ -114,18 +113,18 @@ def _stretch_rows(docs: DataFrame, window: int) -> DataFrame:
                     ["id", "text_hash", "prefix", "body", "start", "count"],
                 )
 
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, text_hash long, prefix long, body long, start int, count short"
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, text_hash int, prefix long, body long, start int, count short"
     return docs.mapInArrow(find, schema)
 
 
-def _suffix_text(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+def _suffix_text(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """The words of the wanted stretches: rows (prefix, branch, body, many,
     suffixes, words), once for each branch that one of its suffixes is in."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for text, stretch_list in zip(_texts(batch.column("text")), batch.column("wanted").to_pylist()):
+            for text, stretch_list in zip(_texts(batch.column(text_col)), batch.column("_wanted").to_pylist()):
                 words = text.split()
                 for s in stretch_list:
                     own = words[s["start"] : s["start"] + s["count"] + window - 1]
@@ -144,8 +143,7 @@ def _suffix_text(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                 ["prefix", "branch", "body", "many", "suffixes", "words"],
             )
 
-    text = docs.join(wanted, docs["id"].eqNullSafe(wanted["_id"]) & (docs["text_hash"] == wanted["_hash"]))
-    return text.select("text", "wanted").mapInArrow(
+    return docs.join(wanted, docs[id_col].eqNullSafe(wanted["_id"]) & (docs["_text_hash"] == wanted["_hash"])).mapInArrow(
         cut, "prefix long, branch int, body long, many boolean, suffixes long, words binary"
     )
 
@@ -219,11 +217,12 @@ def remove_repeated_passages(
     """
     if not PREFIX <= window <= PREFIX + 61:
         raise ValueError(f"window must be {PREFIX} to {PREFIX + 61} words")
-    ensure_checkpoint_dir(docs.sparkSession)
-    narrow = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    found = _stretch_rows(narrow, window).checkpoint()
+    # The hash tells rows with the same id, or none, apart.
+    keyed = docs.drop("n_words", "n_removed").withColumn("_text_hash", F.hash(text_col))
+    narrow = keyed.select(F.col(id_col).alias("id"), F.col("_text_hash").alias("text_hash"), F.col(text_col).alias("text"))
+    found = stored(_stretch_rows(narrow, window), "stretches")
     twice = found.groupBy("prefix").count().filter("count > 1").select("prefix")
-    found = found.join(twice, "prefix").checkpoint()
+    found = stored(found.join(twice, "prefix"), "repeated-stretches")
 
     distinct = found.groupBy("prefix", "body").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_hash", "start", "count")).alias("at")
@@ -238,17 +237,18 @@ def remove_repeated_passages(
                     "prefix", "body", "at.start", F.col("at.count").alias("count"), (F.col("copies") > 1).alias("many"),
                     (F.lit(1) + F.floor(F.col("count") / F.lit(group_size))).cast("int").alias("branches"),
                 )
-            ).alias("wanted")
+            ).alias("_wanted")
         )
     )
-    masks = _subtrees(_suffix_text(narrow, wanted, window), window)
+    # This join and the last one deal out the texts in the same way, so Spark
+    # shuffles them once.
+    masks = _subtrees(_suffix_text(keyed, wanted, id_col, text_col, window), window)
     # A prefix without masks has one distinct stretch, which is repeated whole.
     repeated = found.join(masks, ["prefix", "body"], "left").withColumn("mask", F.coalesce("mask", F.lit(-1)))
     by_doc = (
         repeated.filter("mask <> 0")
         .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_list(F.struct("start", "count", "mask")).alias("_cuts"))
-        .checkpoint()
     )
 
     @F.pandas_udf("n_words long, n_removed long, text string")
@@ -257,9 +257,9 @@ def remove_repeated_passages(
                 for t, s, c, m in zip(text, starts, counts, bits)]
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    same = docs[id_col].eqNullSafe(by_doc["_id"]) & (F.xxhash64(docs[text_col]) == by_doc["_hash"])
-    joined = docs.join(by_doc, same, "left").withColumn(
+    same = keyed[id_col].eqNullSafe(by_doc["_id"]) & (keyed["_text_hash"] == by_doc["_hash"])
+    joined = keyed.join(by_doc, same, "left").withColumn(
         "_kept", cut(F.col(text_col), F.col("_cuts.start"), F.col("_cuts.count"), F.col("_cuts.mask"))
     )
-    out = [F.col("_kept.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_words", "n_removed")]
+    out = [F.col("_kept.text").alias(c) if c == text_col else F.col(c) for c in keyed.columns if c != "_text_hash"]
     return joined.select(*out, "_kept.n_words", "_kept.n_removed")

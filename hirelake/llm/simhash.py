@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from hirelake.llm.common import stored
 from hirelake.llm.components import connected_components
-from hirelake.session import ensure_checkpoint_dir
 
 SEED = 42
 # For each byte value, which of its bits are set, highest first.
@@ -94,11 +94,10 @@ def near_duplicates(
     A document with a NULL id takes part; it never names a component unless
     all its members have NULL ids. Repeated rows are members like others.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     rows = with_fingerprint(rows, "_text", "fingerprint", shingle)
-    rows = rows.select("_id", F.xxhash64("_text").alias("text_hash"), "fingerprint").checkpoint()
-    prints = rows.groupBy("fingerprint").agg(F.min("_id").alias("_first")).checkpoint()
+    rows = stored(rows.select("_id", F.xxhash64("_text").alias("text_hash"), "fingerprint"), "fingerprints")
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("_id").alias("_first")), "distinct-fingerprints")
     parts = connected_components(near_links(prints.select("fingerprint"), max_distance))
     parts = prints.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_part")

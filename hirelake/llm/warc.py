@@ -116,8 +116,11 @@ def write_archives(
             number += 1
 
     kind = pages.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, `{url_col}` string, digest string, file string, offset long, length long"
-    rows.select("page", "url", "payload", "digest", "first").mapInPandas(run, schema).write.parquet(f"{folder}/index")
+    schema = f"`{id_col}` string, `{url_col}` string, digest string, file string, offset long, length long"
+    # Ids travel as text: pandas has no whole numbers with NULLs among them.
+    rows = rows.select(F.col("page").cast("string"), "url", "payload", "digest", F.col("first").cast("string"))
+    index = rows.mapInPandas(run, schema).withColumn(id_col, F.col(id_col).cast(kind))
+    index.write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 
 
