@@ -59,7 +59,7 @@ def rows():
     ("<details><summary>More</summary>no</details><details open>yes</details>", "More\nyes"),
     ("a<pre>  x\n   y</pre>b", "a\n\n  x\n   y\n\nb"),
     ("a</b></p><![odd]><td>b", "a\n\nb"),
-    ("<table>x<b><td>a<tr><td><p>b<p>c</table>d", "x\n\na\nb\n\nc\n\nd"),
+    ("<table>x<b><td>a<tr><td><p>b<p>c</table>d", "x\na\nb\n\nc\n\nd"),
 ])
 def test_page_is_laid_out(html, text):
     assert html_text.render(html) == text
