@@ -7,14 +7,10 @@ numbered by their position in the range. The per-range row counts are a
 table with one row per range; a running sum over it gives each range's
 offset, and that table is broadcast back (its size is the partition count).
 
-The numbered ranges are checkpointed to the shared checkpoint folder before
-the counts are taken. That pins the range boundaries, so a recomputation
-after a lost executor cannot number rows differently from the counts.
-
-An input proven small by a bounded count (at most ``SMALL_ROWS`` rows, such
-as the members one load adds) is numbered by one ordered window instead:
-that moves at most ``SMALL_ROWS`` rows into a task and needs no sampling or
-checkpoint, and recomputing it gives the same numbers.
+The input and the numbered ranges are checkpointed to the shared checkpoint
+folder: the input is read twice, for the range boundaries and for the rows,
+and a recomputation after a lost executor must not draw other boundaries than
+the counts were taken with.
 """
 
 from __future__ import annotations
@@ -22,20 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.lookup import row_count_at_most
 from hirelake.session import ensure_checkpoint_dir
 
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the row's position inside the partition below it.
 _PARTITION_SHIFT = 33
-# Largest input numbered with a single ordered window.
-SMALL_ROWS = 50_000
-
-
-def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
-    if num_ranges:
-        return num_ranges
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_dense_ids(
@@ -44,7 +31,6 @@ def with_dense_ids(
     id_col: str = "id",
     id_type: str = "int",
     num_ranges: int | None = None,
-    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n in ``order_by`` order.
 
@@ -52,11 +38,11 @@ def with_dense_ids(
     arbitrary but stable order.
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if small_rows > 0 and row_count_at_most(df, small_rows):
-        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*keys)).cast(id_type))
     ensure_checkpoint_dir(df.sparkSession)
+    ranges = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(_num_ranges(df, num_ranges), *keys)
+        df.checkpoint(eager=True)
+        .repartitionByRange(max(1, ranges), *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_range", F.spark_partition_id())
         .withColumn(

@@ -1,90 +1,35 @@
 """Joins of posting-sized tables to dimensions with hot keys.
 
 A few keys (the most asked-for skill, the dominant company) can hold a large
-share of a fact table's rows, so a plain shuffle join sends all of them to
-one task. ``join_dimension`` avoids that in two ways:
-
-* a dimension within the broadcast bound (checked by a bounded count) is
-  broadcast, so the fact side is never shuffled;
-* otherwise the hot keys are found from a hash sample of the fact side;
-  their fact rows are spread over ``salts`` partitions and only the hot
-  dimension rows are replicated once per salt. Every key holding at least
-  ``min_share`` of the rows is hot, so at most ``1 / min_share`` keys are
-  collected to the driver.
-
-Cold keys join exactly as before (salt 0), so results are unchanged.
+share of a fact table's rows, so a plain shuffle join sends all of them to one
+task. ``join_dimension`` spreads the rows of every key over ``salts``
+partitions and repeats the dimension, which has one row per key, once for each.
+Spark still broadcasts a dimension below its size limit instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.lookup import MAX_BROADCAST_ROWS, row_count_at_most
-
-_HASH_BUCKETS = 1 << 20
-
-
-def hot_keys(
-    df: DataFrame, key: str, min_share: float = 0.01, sample_rows: int = 1_000_000,
-    total: int | None = None,
-) -> list:
-    """Keys estimated to hold at least ``min_share`` of ``df``'s rows.
-
-    The estimate reads a deterministic hash sample of about ``sample_rows``
-    rows; the result has at most ``1 / min_share`` keys.
-    """
-    n = df.count() if total is None else total
-    if n == 0:
-        return []
-    fraction = min(1.0, sample_rows / n)
-    cutoff = int(fraction * _HASH_BUCKETS)
-    sample = df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(_HASH_BUCKETS)) < F.lit(cutoff))
-    # Keys above half the share in the sample are kept, so sampling noise
-    # does not hide a key that is truly hot.
-    threshold = max(1.0, 0.5 * min_share * n * fraction)
-    limit = int(1 / min_share)
-    rows = (
-        sample.filter(F.col(key).isNotNull())
-        .groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= F.lit(threshold))
-        .orderBy(F.desc("_n"))
-        .limit(2 * limit)
-        .collect()
-    )
-    return [r[key] for r in rows]
-
 
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     how: str = "inner",
-    salts: int = 16,
-    min_share: float = 0.01,
+    salts: int = 8,
     spread_by: list[str] | None = None,
-    broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """``facts.join(dimension, key, how)`` for a dimension with one row per
-    key, safe against hot keys on the fact side (see the module notes).
+    key, safe against hot keys on the fact side.
 
-    ``spread_by`` names fact columns that spread a hot key's rows over the
-    salts (all fact columns by default).
+    ``spread_by`` names fact columns that spread a key's rows over the salts
+    (all fact columns by default).
     """
     if how not in ("inner", "left"):
         raise ValueError("join_dimension supports inner and left joins")
-    if broadcast_rows > 0 and row_count_at_most(dimension, broadcast_rows):
-        return facts.join(F.broadcast(dimension), key, how)
-    hot = hot_keys(facts, key, min_share=min_share)
-    if not hot:
-        return facts.join(dimension, key, how)
-    is_hot: Column = F.col(key).isin(hot)
     spread = [F.col(c) for c in (spread_by or facts.columns)]
-    salted_facts = facts.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    )
-    salted_dim = dimension.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).withColumn("_salt", F.col("_salt").cast("int"))
-    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

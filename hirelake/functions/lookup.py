@@ -1,9 +1,7 @@
-"""Dictionary lookups and size-checked broadcasts.
+"""Dictionary lookups.
 
-Curation dictionaries are small, fixed-size tables, but nothing stops a
-caller from passing a large one. Every broadcast here is preceded by a row
-count bounded by ``limit(max_rows + 1)``; a table above the bound is joined
-normally and adaptive execution picks the strategy at run time.
+A lookup is a left join on the exact source value. Spark broadcasts a
+dictionary whose size in bytes is below its limit and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -11,19 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table that is broadcast or turned into a map literal.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within the bound, else ``df``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
 
 def translate(
     df: DataFrame,
@@ -31,7 +16,6 @@ def translate(
     dictionary: DataFrame,
     out_column: str | None = None,
     default: Column | None = None,
-    small: bool | None = None,
 ) -> DataFrame:
     """Replace ``column`` by the dictionary's target where its value is a
     source, compared by exact code points.
@@ -41,23 +25,13 @@ def translate(
     """
     out = out_column or column
     d = dictionary.select(F.col("source").alias("_src"), F.col("target").alias("_tgt"))
-    if small is None:
-        small = row_count_at_most(d, MAX_BROADCAST_ROWS)
-    if small:
-        d = F.broadcast(d)
     joined = df.join(d, F.col(column) == F.col("_src"), "left")
     fallback = default if default is not None else F.col(column)
     return joined.withColumn(out, F.coalesce(F.col("_tgt"), fallback)).drop("_src", "_tgt")
 
 
-def dictionary_map(dictionary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Column | None:
-    """The dictionary as a map literal for lookups inside array lambdas, or
-    None when it is larger than ``max_rows`` (callers then join instead)."""
-    rows = dictionary.select("source", "target").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(r["source"]) for r in rows])
-    values = F.array(*[F.lit(r["target"]) for r in rows])
-    return F.map_from_arrays(keys, values)
+def dictionary_map(dictionary: DataFrame) -> Column:
+    """The dictionary as one map value for lookups inside array lambdas. It is
+    a scalar subquery: built when the job runs, and only if its column is read."""
+    entries = F.collect_list(F.struct("source", "target"))
+    return dictionary.select(F.map_from_entries(entries)).scalar()

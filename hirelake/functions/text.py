@@ -29,7 +29,7 @@ BRACKETED_NOTE = r"\(.*?\)|\[.*?\]"
 
 # A posting id as the board sends it: 1 to 18 ASCII digits, so it always
 # fits a 64-bit integer.
-POSTING_ID_PATTERN = r"^[0-9]{1,18}$"
+POSTING_ID_PATTERN = r"^[0-9]{1,18}\z"
 
 # Letters of the Russian alphabet; other Cyrillic letters (such as Uzbek
 # ў or қ) do not count.

@@ -2,8 +2,7 @@
 
 ``approx_skill_demand`` swaps the exact distinct company count for
 HyperLogLog++; ``approx_salary_quantiles`` uses Spark's streaming quantile
-sketch; ``approx_top_skills`` finds heavy hitters from a hash sample of
-postings and then counts only those candidates exactly.
+sketch; ``approx_top_skills`` finds heavy hitters with a frequent-items sketch.
 """
 
 from __future__ import annotations
@@ -11,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import skill_names
+
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy parameter of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Postings sampled to find heavy-hitter candidates.
-SAMPLE_POSTINGS = 200_000
-_HASH_BUCKETS = 1 << 20
+# Names the frequent-items sketch tracks, and the most it reports.
+TRACKED_NAMES, REPORTED_NAMES = 1 << 18, 50_000
 
 
 def approx_skill_demand(vacancies: DataFrame, skills: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,36 +44,19 @@ def approx_salary_quantiles(clean: DataFrame, quantiles: tuple[float, ...] = (0.
     return agg.select("category_en", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _sampled(h_id: F.Column, fraction: float) -> F.Column:
-    # Deterministic hash sample, consistent across tables keyed by h_id.
-    cutoff = int(fraction * _HASH_BUCKETS)
-    return F.pmod(F.xxhash64(h_id), F.lit(_HASH_BUCKETS)) < F.lit(cutoff)
-
-
-def approx_top_skills(
-    vacancies: DataFrame,
-    skills: DataFrame,
-    links: DataFrame,
-    report_share: float = 0.0075,
-    candidate_share: float = 0.005,
-    max_rows: int = 200,
-) -> DataFrame:
-    """(skill_name, est_postings) for skills linked to at least about
-    ``report_share`` of all postings.
+def approx_top_skills(staged: DataFrame, report_share: float = 0.0075) -> DataFrame:
+    """(skill_name, est_postings) for skills that about ``report_share`` of all
+    postings or more ask for.
 
-    A hash sample of postings (about ``SAMPLE_POSTINGS`` of them) estimates
-    each skill's share; skills estimated at ``candidate_share`` or more are
-    candidates, and only candidates are counted exactly. Counts are distinct
-    postings, since links are distinct (posting, skill) pairs.
+    One pass over the postings feeds a frequent-items sketch of TRACKED_NAMES
+    names; nothing is counted exactly. Its error is at most 3.5 mentions in
+    TRACKED_NAMES, far below a thousandth of the postings.
     """
-    total = vacancies.count()
-    fraction = 1.0 if total <= SAMPLE_POSTINGS else SAMPLE_POSTINGS / total
-    sample = links.filter(_sampled(F.col("h_id"), fraction))
-    estimates = sample.groupBy("skill_id").agg((F.count(F.lit(1)) / F.lit(fraction)).alias("est"))
-    candidates = estimates.filter(F.col("est") >= F.lit(candidate_share * total)).select("skill_id")
-    exact = links.join(candidates, "skill_id", "left_semi").groupBy("skill_id").agg(
-        F.count(F.lit(1)).alias("est_postings")
+    names = staged.select(F.posexplode_outer(F.array_distinct(skill_names("key_skills"))).alias("pos", "name"))
+    sketch = names.agg(
+        F.expr(f"approx_top_k(name, {REPORTED_NAMES}, {TRACKED_NAMES})").alias("top"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("postings"),
     )
-    kept = exact.filter(F.col("est_postings") >= F.lit(report_share * total))
-    named = kept.join(skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill_name")), "skill_id")
-    return named.orderBy(F.desc("est_postings"), "skill_name").limit(max_rows).select("skill_name", "est_postings")
+    found = sketch.select("postings", F.explode("top").alias("t"))
+    found = found.filter(F.col("t.item").isNotNull() & (F.col("t.count") >= F.lit(report_share) * F.col("postings")))
+    return found.select(F.col("t.item").alias("skill_name"), F.col("t.count").alias("est_postings"))

@@ -68,23 +68,27 @@ def area_search(flat: DataFrame, hints: list[str] | None = None) -> DataFrame:
     return flat.filter(match).orderBy("preorder").limit(1).select("id", "name", "depth")
 
 
-def area_postings(flat: DataFrame, vacancies: DataFrame) -> DataFrame:
-    """Postings per area node, matching a posting's city to node names
-    (trimmed, case-insensitive). ``postings`` counts the node's own city
-    matches; ``subtree_postings`` adds those of all its descendants.
+def area_postings(flat: DataFrame, vacancies: DataFrame, names: DataFrame) -> DataFrame:
+    """Postings per area node, matching a posting's city to the nodes' own
+    names and their further ``names`` (area_id, name), trimmed and in any case.
+
+    ``postings`` counts the node's own matches; ``subtree_postings`` adds those
+    of all its descendants. A name that several nodes bear counts for the first
+    in pre-order, so every posting counts once. A last row without id holds the
+    postings whose city is no node's name: own counts add up to all postings.
 
     Postings are counted per city before meeting the tree, and each node's
     count reaches its ancestors through its path (no pairwise join)."""
-    key = F.lower(strip_ws(F.col("location")))
-    per_city = (
-        vacancies.filter(F.col("location").isNotNull() & (F.col("location") != ""))
-        .groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    )
-    nodes = flat.withColumn("k", F.lower(strip_ws(F.col("name"))))
-    # The tree is fixed-size and the per-city counts are aggregated, so
-    # adaptive execution picks the join strategy from their actual sizes.
-    own = nodes.join(per_city, "k", "left").select(
-        "id", "name", "depth", "path", F.coalesce("n", F.lit(0)).cast("bigint").alias("postings")
+    def key(c: str) -> F.Column:
+        return F.lower(strip_ws(F.col(c)))
+
+    per_city = vacancies.groupBy(key("location").alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    own_names = flat.select("id", "preorder", key("name").alias("k"))
+    further = names.select(F.col("area_id").alias("id"), key("name").alias("k")).join(flat.select("id", "preorder"), "id")
+    bearer = own_names.unionByName(further).filter("k <> ''").groupBy("k").agg(F.min_by("id", "preorder").alias("id"))
+    matched = per_city.join(bearer, "k", "left").groupBy("id").agg(F.sum("n").alias("postings"))
+    own = flat.join(matched, "id", "left").select(
+        "id", "name", "depth", "path", F.coalesce("postings", F.lit(0)).cast("bigint").alias("postings")
     )
     # Each node contributes its count to every prefix of its path.
     prefixes = own.select(
@@ -92,7 +96,10 @@ def area_postings(flat: DataFrame, vacancies: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.size("path"))).alias("len"),
         "path",
     ).select(F.slice("path", 1, F.col("len")).alias("path"), "postings")
-    subtree = prefixes.groupBy("path").agg(F.sum("postings").alias("subtree_postings"))
-    return own.join(subtree, "path").select(
-        "id", "name", "depth", "path", "postings", F.col("subtree_postings").cast("bigint")
+    subtree = prefixes.groupBy("path").agg(F.sum("postings").cast("bigint").alias("subtree_postings"))
+    counted = own.join(subtree, "path").select("id", "name", "depth", "path", "postings", "subtree_postings")
+    unmatched = matched.filter(F.col("id").isNull()).select(
+        "id", *(F.lit(None).cast(flat.schema[c].dataType).alias(c) for c in ("name", "depth", "path")),
+        F.col("postings").cast("bigint"), F.col("postings").cast("bigint").alias("subtree_postings"),
     )
+    return counted.unionByName(unmatched)

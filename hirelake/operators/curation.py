@@ -1,9 +1,8 @@
 """Curation: defaults, dollar amounts, English labels, skill merging.
 
 Dictionary lookups are exact (code point) matches against ``label_map``.
-The dictionaries are small and size-checked before they are broadcast or
-turned into map literals; the posting-sized tables are never shuffled for a
-lookup.
+Spark broadcasts the dictionaries, so the posting-sized tables are not
+shuffled for a lookup.
 """
 
 from __future__ import annotations
@@ -12,12 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import currency
-from hirelake.functions.lookup import (
-    MAX_BROADCAST_ROWS,
-    broadcast_if_small,
-    dictionary_map,
-    translate,
-)
+from hirelake.functions.lookup import dictionary_map, translate
 from hirelake.functions.text import DEFAULT_CITY, DEFAULT_COUNTRY, strip_ws
 from hirelake.schemas import CLEAN_VACANCIES
 from hirelake.sources.landed import Lookups
@@ -33,24 +27,10 @@ DEFAULT_SKILL_TYPE = "Technical"
 def translate_skill_tokens(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
     """Translate each ';'-separated token of ``column`` (whitespace-trimmed)
     through ``dictionary``, keeping order and repeats."""
-    lookup = dictionary_map(dictionary)
+    df = df.withColumn("_dictionary", dictionary_map(dictionary))
     tokens = F.transform(F.split(F.col(column), ";", -1), lambda t: strip_ws(t))
-    if lookup is not None:
-        translated = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lookup, t), t))
-        return df.withColumn(column, F.array_join(translated, ";"))
-    # A dictionary too large for a literal: explode, join, and reassemble in
-    # token order. Postings are the grouping key, so no group is hot.
-    exploded = df.select("h_id", F.posexplode(tokens).alias("_pos", "_tok"))
-    done = translate(exploded, "_tok", dictionary, small=False)
-    rebuilt = done.groupBy("h_id").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("_pos", "_tok"))), lambda s: s["_tok"]
-            ),
-            ";",
-        ).alias("_joined")
-    )
-    return df.join(rebuilt, "h_id", "left").withColumn(column, F.col("_joined")).drop("_joined")
+    translated = F.transform(tokens, lambda t: F.coalesce(F.try_element_at("_dictionary", t), t))
+    return df.withColumn(column, F.array_join(translated, ";")).drop("_dictionary")
 
 
 def salary_range_label(min_usd: str, max_usd: str) -> F.Column:
@@ -79,12 +59,11 @@ def prepare_postings(vacancies: DataFrame, lookups: Lookups) -> DataFrame:
             F.col("location")
         ),
     ).withColumn("country", F.lit(DEFAULT_COUNTRY))
-    small = lookups.small
     filled = translate_skill_tokens(filled, "skills", lookups.dictionary("skill_pass2"))
-    filled = translate(filled, "location", lookups.dictionary("location"), small=small)
+    filled = translate(filled, "location", lookups.dictionary("location"))
     filled = translate(
         filled, "category", lookups.dictionary("category"), out_column="category_en",
-        default=F.lit(OTHER_CATEGORY), small=small,
+        default=F.lit(OTHER_CATEGORY),
     )
     enriched = (
         filled.withColumn("min_salary_usd", currency.to_usd_cents("min_salary", "currency"))
@@ -98,20 +77,19 @@ def prepare_postings(vacancies: DataFrame, lookups: Lookups) -> DataFrame:
 def relevant_postings(prepared: DataFrame, lookups: Lookups) -> DataFrame:
     """Prepared postings whose English category is allowlisted."""
     allow = lookups.category_allowlist.select("category_en").distinct()
-    allow = F.broadcast(allow) if lookups.small else allow
     return prepared.join(allow, "category_en", "left_semi").select(*CLEAN_VACANCIES.fieldNames())
 
 
 def translate_companies(relevant: DataFrame, lookups: Lookups) -> DataFrame:
     """Company names through the company dictionary; a miss keeps the name."""
-    return translate(relevant, "company", lookups.dictionary("company"), small=lookups.small).select(
+    return translate(relevant, "company", lookups.dictionary("company")).select(
         *CLEAN_VACANCIES.fieldNames()
     )
 
 
 def translated_company_dimension(companies: DataFrame, lookups: Lookups) -> DataFrame:
     """The company dimension with translated names; ids and websites kept."""
-    return translate(companies, "name", lookups.dictionary("company"), small=lookups.small).select(
+    return translate(companies, "name", lookups.dictionary("company")).select(
         "id", "name", "website"
     )
 
@@ -120,29 +98,23 @@ def merge_skill_synonyms(skills: DataFrame, lookups: Lookups) -> DataFrame:
     """(id, name1, canonical_id): names after the first translation pass, and
     the smallest id sharing each translated name."""
     renamed = translate(
-        skills, "name", lookups.dictionary("skill_pass1"), out_column="name1", small=lookups.small
+        skills, "name", lookups.dictionary("skill_pass1"), out_column="name1"
     )
     canonical = renamed.groupBy("name1").agg(F.min("id").alias("canonical_id"))
     return renamed.join(canonical, "name1").select("id", "name1", "canonical_id")
 
 
-def curate_links(
-    links: DataFrame, merge: DataFrame, clean_postings: DataFrame, remap_small: bool | None = None
-) -> DataFrame:
+def curate_links(links: DataFrame, merge: DataFrame, clean_postings: DataFrame) -> DataFrame:
     """Links with skill ids replaced by canonical ids, distinct, limited to
     the clean postings.
 
     Only ids whose name collides after translation change; there are at most
-    twice as many of them as first-pass dictionary entries, so that remap
-    table is broadcast and the link table is never shuffled for it.
+    twice as many of them as first-pass dictionary entries, so the remap table
+    stays small and Spark broadcasts it.
     """
     remap = merge.filter(F.col("canonical_id") != F.col("id")).select(
         F.col("id").alias("skill_id"), "canonical_id"
     )
-    if remap_small is None:
-        remap = broadcast_if_small(remap, MAX_BROADCAST_ROWS)
-    elif remap_small:
-        remap = F.broadcast(remap)
     merged = links.join(remap, "skill_id", "left").select(
         "h_id", F.coalesce(F.col("canonical_id"), F.col("skill_id")).alias("skill_id")
     )
@@ -164,9 +136,9 @@ def curate_skills(clean_links: DataFrame, merge: DataFrame, lookups: Lookups) ->
     time and typed. Two ids may share a name again; both stay."""
     in_use = clean_links.select(F.col("skill_id").alias("id")).distinct()
     named = merge.filter(F.col("id") == F.col("canonical_id")).join(in_use, "id", "left_semi")
-    named = translate(named, "name1", lookups.dictionary("skill_pass2"), out_column="name", small=lookups.small)
+    named = translate(named, "name1", lookups.dictionary("skill_pass2"), out_column="name")
     types = skill_type_table(lookups)
-    typed = named.join(F.broadcast(types) if lookups.small else types, "name", "left")
+    typed = named.join(types, "name", "left")
     return typed.select(
         "id", "name", F.coalesce(F.col("skill_type"), F.lit(DEFAULT_SKILL_TYPE)).alias("skill_type")
     )

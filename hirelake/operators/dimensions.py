@@ -73,9 +73,8 @@ def posting_skill_names(staged: DataFrame) -> DataFrame:
 def posting_skill_links(staged: DataFrame, skills: DataFrame) -> DataFrame:
     """(h_id, skill_id): distinct pairs linking postings to skill ids.
 
-    The join on the skill name is skewed towards popular skills: a small
-    skill dimension is broadcast, a large one is joined with the hot names
-    salted (``join_dimension``).
+    The join on the skill name is skewed towards popular skills, so their
+    rows are spread over several partitions (``join_dimension``).
     """
     pairs = posting_skill_names(staged)
     names = skills.select(F.col("id").alias("skill_id"), "name")

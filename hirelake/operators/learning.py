@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.joins import join_dimension
 from hirelake.operators.curation import OTHER_CATEGORY
 
 NUM_FEATURES = 1 << 16
+PAY_FEATURES = 1 << 14
 _WORD_SPLIT = r"(?U)[^\p{L}\p{N}]+"
 
 
@@ -59,63 +60,42 @@ def category_from_title(labelled: DataFrame, holdout_mod: int = 5) -> DataFrame:
     return to_name.transform(scored).select("h_id", "held_out", "predicted")
 
 
-def salary_estimate(clean: DataFrame, links: DataFrame, skills: DataFrame, min_support: int = 5) -> DataFrame:
-    """Estimated dollar range for postings without a disclosed minimum.
+def salary_estimate(clean: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:
+    """(h_id, category_en, location, est_min_usd, est_max_usd) for postings that
+    do not disclose a dollar minimum.
 
-    The estimate is the median disclosed minimum and maximum of postings
-    with the same category and city; groups with fewer than ``min_support``
-    disclosed postings fall back to the category, then to all postings.
-    ``skill_min_usd`` adds a skills view: the mean, over the posting's
-    skills, of each skill's median disclosed minimum.
+    Two linear models on hashed terms (the category, the city and each skill)
+    are fitted to the disclosed postings: one for the logarithm of the minimum,
+    one for that of the range, maximum over minimum. A range is at least 1, so
+    no estimated minimum exceeds its maximum. Without disclosed postings the
+    estimates are NULL.
     """
-    paid = clean.filter(F.col("min_salary_usd").isNotNull())
-
-    def medians(keys: list[str], level: str) -> DataFrame:
-        return paid.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias(f"n_{level}"),
-            F.percentile_approx(F.col("min_salary_usd").cast("double"), 0.5, 10_000).alias(f"min_{level}"),
-            F.percentile_approx(F.col("max_salary_usd").cast("double"), 0.5, 10_000).alias(f"max_{level}"),
-        )
-
-    by_city = medians(["category_en", "location"], "city")
-    by_cat = medians(["category_en"], "cat")
-    overall = paid.agg(
-        F.percentile_approx(F.col("min_salary_usd").cast("double"), 0.5, 10_000).alias("min_all"),
-        F.percentile_approx(F.col("max_salary_usd").cast("double"), 0.5, 10_000).alias("max_all"),
-    ).collect()[0]
-
-    per_skill = (
-        links.join(paid.select("h_id", "min_salary_usd"), "h_id")
-        .groupBy("skill_id")
-        .agg(F.percentile_approx(F.col("min_salary_usd").cast("double"), 0.5, 10_000).alias("skill_median"))
+    names = links.join(skills.select(F.col("id").alias("skill_id"), "name"), "skill_id")
+    names = names.groupBy("h_id").agg(F.collect_set(F.concat(F.lit("skill "), "name")).alias("_skills"))
+    terms = F.concat(
+        F.array(F.concat(F.lit("category "), "category_en"), F.concat(F.lit("city "), "location")),
+        F.coalesce("_skills", F.array().cast("array<string>")),
     )
-    unpaid = clean.filter(F.col("min_salary_usd").isNull()).select("h_id", "category_en", "location")
-    unpaid_links = links.join(unpaid.select("h_id"), "h_id", "left_semi")
-    skill_view = (
-        join_dimension(unpaid_links, per_skill, "skill_id", spread_by=["h_id"])
-        .groupBy("h_id")
-        .agg(F.avg("skill_median").alias("skill_min_usd"))
+    rows = clean.join(names, "h_id", "left").select(
+        "h_id", "category_en", "location", F.filter(terms, lambda t: t.isNotNull()).alias("terms"),
+        F.when(F.col("min_salary_usd") > 0, F.ln("min_salary_usd")).alias("low"),
+        F.when(
+            F.col("max_salary_usd") >= F.col("min_salary_usd"), F.ln(F.try_divide("max_salary_usd", "min_salary_usd"))
+        ).alias("range"),
+        F.col("min_salary_usd").isNull().alias("_undisclosed"),
     )
-    est = (
-        unpaid.join(by_city, ["category_en", "location"], "left")
-        .join(by_cat, "category_en", "left")
-        .join(skill_view, "h_id", "left")
-    )
-    city_ok = F.coalesce(F.col("n_city"), F.lit(0)) >= min_support
-    cat_ok = F.coalesce(F.col("n_cat"), F.lit(0)) >= min_support
-    basis = F.when(city_ok, F.lit("category_city")).when(cat_ok, F.lit("category")).otherwise(F.lit("all"))
-
-    def pick(by_city_col: str, by_cat_col: str, overall_value: float | None) -> F.Column:
-        return F.when(city_ok, F.col(by_city_col)).when(cat_ok, F.col(by_cat_col)).otherwise(
-            F.lit(overall_value)
-        )
-
-    return est.select(
-        "h_id",
-        "category_en",
-        "location",
-        pick("min_city", "min_cat", overall["min_all"]).alias("est_min_usd"),
-        pick("max_city", "max_cat", overall["max_all"]).alias("est_max_usd"),
-        basis.alias("basis"),
-        F.col("skill_min_usd"),
+    rows = HashingTF(inputCol="terms", outputCol="features", numFeatures=PAY_FEATURES, binary=True).transform(rows)
+    rows = rows.checkpoint()
+    estimated = rows.filter("_undisclosed")
+    for target in ("low", "range"):
+        known = rows.filter(F.col(target).isNotNull())
+        if known.isEmpty():
+            estimated = estimated.withColumn(f"est_{target}", F.lit(None).cast("double"))
+            continue
+        model = LinearRegression(labelCol=target, predictionCol=f"est_{target}", regParam=0.3, solver="l-bfgs").fit(known)
+        estimated = model.transform(estimated)
+    low = F.exp("est_low")
+    high = low * F.exp(F.greatest(F.coalesce("est_range", F.lit(0.0)), F.lit(0.0)))
+    return estimated.select(
+        "h_id", "category_en", "location", F.round(low, 2).alias("est_min_usd"), F.round(high, 2).alias("est_max_usd")
     )

@@ -60,8 +60,8 @@ def walked_pages(pages: DataFrame) -> DataFrame:
             F.least(
                 # Page 0 is walked whatever count it reports.
                 F.greatest(F.col("total"), F.lit(1)),
-                F.coalesce(F.col("first_gap"), F.col("total")),
-                F.coalesce(F.col("first_bad"), F.col("total")),
+                F.col("first_gap"),
+                F.col("first_bad"),
             ).alias("stop_page"),
         )
     )
@@ -118,22 +118,23 @@ def docs_quarantine(docs: DataFrame, listed: DataFrame) -> DataFrame:
         F.first("id").alias("id"),
         F.count(F.lit(1)).alias("copies"),
     )
-    marks = listed.select("run_id", "id", F.lit(True).alias("_listed"))
-    classified = per_seq.join(marks, ["run_id", "id"], "left").select(
-        "seq",
-        "run_id",
-        "id",
-        F.when(F.col("id").isNull(), F.lit("unreadable"))
-        .when(~is_posting_id("id"), F.lit("bad_id"))
-        .when(F.col("_listed").isNull(), F.lit("not_listed"))
-        .alias("reason"),
-        "copies",
+    # Only usable ids meet the listing: a run's unreadable documents all share
+    # the NULL id and would end up in one task.
+    usable = is_posting_id("id")
+    unusable = per_seq.filter(~usable).withColumn(
+        "reason", F.when(F.col("id").isNull(), F.lit("unreadable")).otherwise(F.lit("bad_id"))
     )
-    return classified.filter(F.col("reason").isNotNull())
+    unlisted = (
+        per_seq.filter(usable)
+        .join(listed.select("run_id", "id"), ["run_id", "id"], "left_anti")
+        .withColumn("reason", F.lit("not_listed"))
+    )
+    columns = ["seq", "run_id", "id", "reason", "copies"]
+    return unusable.select(*columns).unionByName(unlisted.select(*columns))
 
 
-def listed_without_doc(listed: DataFrame, details: DataFrame) -> DataFrame:
+def listed_without_doc(listed: DataFrame, admitted: DataFrame) -> DataFrame:
     """Listed (run_id, id) pairs with no admitted document of that run."""
-    return listed.join(details.select("run_id", "id"), ["run_id", "id"], "left_anti").select(
+    return listed.join(admitted.select("run_id", "id"), ["run_id", "id"], "left_anti").select(
         "run_id", "id", "page", "pos"
     )

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.lookup import broadcast_if_small
 from hirelake.functions.text import DEFAULT_CITY
 from hirelake.sources.landed import Lookups
 
@@ -101,9 +100,9 @@ def dictionary_gaps(
 ) -> DataFrame:
     """(dict, value, n): values no dictionary source covers, with counts.
     Each source is aggregated first; only the aggregated values meet the
-    (size-checked, broadcast) dictionary."""
+    dictionary."""
     def gaps(values: DataFrame, name: str) -> DataFrame:
-        covered = broadcast_if_small(lookups.dictionary(name).select(F.col("source").alias("value")))
+        covered = lookups.dictionary(name).select(F.col("source").alias("value"))
         return values.join(covered, "value", "left_anti").select(F.lit(name).alias("dict"), "value", "n")
 
     def counted(df: DataFrame, expr: F.Column) -> DataFrame:
@@ -126,41 +125,44 @@ def dictionary_gaps(
     )
 
 
-def run_summary(
-    pages: DataFrame, docs: DataFrame, listed: DataFrame, details: DataFrame,
-    quarantine: DataFrame, dedup: DataFrame,
-) -> DataFrame:
+def run_summary(pages: DataFrame, docs: DataFrame, listed: DataFrame, admitted: DataFrame) -> DataFrame:
     """Per run: pages landed, ids listed, documents landed, kept, rejected,
     and postings first seen in the run. Each source is counted per run and
-    the small per-run rows are summed; missing counts are 0."""
+    the small per-run rows are summed; missing counts are 0.
+
+    Only keys are read: ``admitted`` has the (seq, id, run_id) of the landings
+    that are kept, and what is not kept is rejected."""
     zero = F.lit(0).cast("bigint")
-    metrics = ["pages", "listed", "landed", "kept", "rejected", "new_postings"]
+    metrics = ["pages", "listed", "landed", "kept", "new_postings"]
 
-    def part(df: DataFrame, run_col: str, metric: str, value: F.Column) -> DataFrame:
-        counted = df.groupBy(F.col(run_col).alias("run_id")).agg(value.alias(metric))
+    def part(df: DataFrame, metric: str, value: F.Column) -> DataFrame:
+        counted = df.groupBy("run_id").agg(value.alias(metric))
         return counted.select("run_id", *[F.col(m) if m == metric else zero.alias(m) for m in metrics])
 
+    firsts = admitted.groupBy(F.col("id").cast("bigint").alias("h_id")).agg(F.min_by("run_id", "seq").alias("run_id"))
     parts = [
-        part(pages, "run_id", "pages", F.count_distinct("page")),
-        part(listed, "run_id", "listed", F.count(F.lit(1))),
-        part(docs, "run_id", "landed", F.count_distinct("seq")),
-        part(details, "run_id", "kept", F.count(F.lit(1))),
-        part(quarantine, "run_id", "rejected", F.count(F.lit(1))),
-        part(dedup, "first_run", "new_postings", F.count(F.lit(1))),
+        part(pages, "pages", F.count_distinct("page")),
+        part(listed, "listed", F.count(F.lit(1))),
+        part(docs, "landed", F.count_distinct("seq")),
+        part(admitted, "kept", F.count_distinct("seq")),
+        part(firsts, "new_postings", F.count(F.lit(1))),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("run_id").agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
+    summed = out.groupBy("run_id").agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
+    return summed.select(
+        "run_id", "pages", "listed", "landed", "kept", (F.col("landed") - F.col("kept")).alias("rejected"), "new_postings"
+    )
 
 
-def search_coverage(listed: DataFrame, details: DataFrame) -> DataFrame:
+def search_coverage(listed: DataFrame, admitted: DataFrame) -> DataFrame:
     """Per search text: runs, ids listed, ids found with a document under
     one of its runs, and found ids no run of another search listed."""
     listed_pairs = listed.select("search", "id").distinct()
     searches_per_id = listed_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("n_searches"))
     found = (
-        details.select("run_id", "id").distinct()
+        admitted.select("run_id", "id").distinct()
         .join(listed.select("run_id", "id", "search"), ["run_id", "id"])
         .select("search", "id").distinct()
         .join(searches_per_id, "id")

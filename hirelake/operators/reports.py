@@ -82,9 +82,12 @@ def category_share(clean: DataFrame) -> DataFrame:
     """Postings and percentage (1 decimal, half to even) per English category."""
     per = clean.groupBy("category_en").agg(_count().alias("n"))
     # One row per category, so the unpartitioned total is small.
-    total = F.sum("n").over(Window.partitionBy())
-    pct = F.bround((F.col("n").cast("decimal(38,0)") * 100) / total.cast("decimal(38,0)"), 1)
-    return per.withColumn("pct", pct.cast("double"))
+    per = per.withColumn("_all", F.sum("n").over(Window.partitionBy()))
+    # Tenths of a percent in whole numbers, so no quotient is rounded twice.
+    per = per.withColumns({"_tenths": F.expr("n * 1000 div _all"), "_rest": F.expr("2 * (n * 1000 % _all)")})
+    up = (F.col("_rest") > F.col("_all")) | ((F.col("_rest") == F.col("_all")) & (F.col("_tenths") % 2 == 1))
+    tenths = F.col("_tenths") + F.when(up, 1).otherwise(0)
+    return per.select("category_en", "n", (tenths / F.lit(10.0)).alias("pct"))
 
 
 def daily_counts(clean: DataFrame) -> DataFrame:
@@ -219,6 +222,51 @@ def salary_by_location(clean: DataFrame) -> DataFrame:
     )
 
 
+def company_salary_profile(clean: DataFrame) -> DataFrame:
+    """Per company: relevant postings, those disclosing a dollar minimum, and
+    the median bounds of these."""
+    disclosed = F.col("min_salary_usd").isNotNull()
+    return clean.filter(F.col("company").isNotNull()).groupBy("company").agg(
+        _count().alias("postings"),
+        F.count("min_salary_usd").alias("disclosed"),
+        F.median("min_salary_usd").cast("double").alias("median_min_usd"),
+        F.median(F.when(disclosed, F.col("max_salary_usd"))).cast("double").alias("median_max_usd"),
+    )
+
+
+def time_on_board(clean: DataFrame, listed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Survival of postings on the board: (category_en, days, at_risk, closed,
+    open_share).
+
+    A posting is observed from the first to the last day a run listed it. It
+    closed if a search that listed it ran again on a later day; else it was
+    still open when last looked for, and counts only while it was observed.
+    ``open_share`` is the product-limit estimate of postings open after so many
+    days."""
+    days = pages.groupBy("run_id").agg(F.to_date(F.min("fetched_at")).alias("day"))
+    runs = listed.join(days, "run_id").select("search", "day", F.expr("try_cast(id as bigint)").alias("h_id"))
+    last_look = runs.groupBy("search").agg(F.max("day").alias("last_look"))
+    # One row per posting and search, then one per posting.
+    seen = runs.groupBy("h_id", "search").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    seen = seen.join(last_look, "search", "left").groupBy("h_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("last_look").alias("last_look")
+    )
+    observed = clean.select("h_id", "category_en").join(seen, "h_id")
+    per_days = observed.groupBy("category_en", F.date_diff("last", "first").alias("days")).agg(
+        _count().alias("n"), F.count_if(F.col("last_look") > F.col("last")).alias("closed")
+    )
+    # One row per category and day count: these windows are small.
+    later = Window.partitionBy("category_en").orderBy(F.desc("days"))
+    earlier = Window.partitionBy("category_en").orderBy("days")
+    at_risk = per_days.withColumn("at_risk", F.sum("n").over(later))
+    stay = F.lit(1.0) - F.col("closed") / F.col("at_risk")
+    # A product by way of logarithms; once a share is 0 it stays 0.
+    share = F.when(F.min(stay).over(earlier) <= 0, F.lit(0.0)).otherwise(
+        F.exp(F.sum(F.when(stay > 0, F.ln(stay))).over(earlier))
+    )
+    return at_risk.select("category_en", "days", "at_risk", "closed", share.alias("open_share"))
+
+
 def skill_demand_trend(clean_links: DataFrame, clean_skills: DataFrame, clean: DataFrame) -> DataFrame:
     """(skill_name, month, postings): relevant postings per clean skill name
     and publication month (first day of the month), each posting once per

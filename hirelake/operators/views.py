@@ -7,7 +7,7 @@ of its postings.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,16 +98,16 @@ def vw_location_heatmap(vacancies: DataFrame) -> DataFrame:
     )
 
 
-def view_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """The six views over a dict of the five stored tables."""
-    v, s, c, link = tables["vacancies"], tables["skills"], tables["companies"], tables["vacancy_skill"]
+def view_builders(tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """The six views over the five stored tables. A view looks up only the
+    tables it reads, when it is built."""
     return {
-        "vw_vacancies_full": lambda: vw_vacancies_full(v),
-        "vw_skill_demand": lambda: vw_skill_demand(v, s, link),
-        "vw_salary_by_category": lambda: vw_salary_by_category(v),
-        "vw_daily_posting_trend": lambda: vw_daily_posting_trend(v),
-        "vw_top_hiring_companies": lambda: vw_top_hiring_companies(v, c),
-        "vw_location_heatmap": lambda: vw_location_heatmap(v),
+        "vw_vacancies_full": lambda: vw_vacancies_full(tables["vacancies"]),
+        "vw_skill_demand": lambda: vw_skill_demand(tables["vacancies"], tables["skills"], tables["vacancy_skill"]),
+        "vw_salary_by_category": lambda: vw_salary_by_category(tables["vacancies"]),
+        "vw_daily_posting_trend": lambda: vw_daily_posting_trend(tables["vacancies"]),
+        "vw_top_hiring_companies": lambda: vw_top_hiring_companies(tables["vacancies"], tables["companies"]),
+        "vw_location_heatmap": lambda: vw_location_heatmap(tables["vacancies"]),
     }
 
 
@@ -115,7 +115,7 @@ class ViewPublishError(RuntimeError):
     """Raised after all views were attempted when any of them failed."""
 
 
-def publish_views(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def publish_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Create or replace the six views as temporary views and return
     (view_name, row_count). A failing view does not stop the others; the
     call raises once every view was attempted."""

@@ -1,13 +1,14 @@
 """The derived tables of one collection, built lazily and at most once.
 
 ``Collection`` turns landed pages and documents into the five stored tables;
-``Curation`` turns those into the three clean tables. Every property is a
-lazy DataFrame except the dimensions, whose dense ids are materialized in
-the shared checkpoint folder when first used.
+``Curation`` turns those into the three clean tables. A table is built when it
+is first read, so a report pays only for what it uses. The dimensions' dense
+ids are materialized in the shared checkpoint folder when first used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,22 @@ from hirelake.operators import listing, postings
 from hirelake.sources.landed import LandedData, Lookups
 
 
+class Tables(Mapping):
+    """Tables by name, each built when it is first looked up."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._builders[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 class Collection:
     """Stored tables derived from landed search pages and posting documents."""
 
@@ -88,45 +105,38 @@ class Collection:
         links = dims.posting_skill_links(self.staged, self.skills)
         return links.checkpoint(eager=True) if self.materialize else links
 
-    def stored_tables(self) -> dict[str, DataFrame]:
-        return {
-            "vacancies": self.vacancies,
-            "companies": self.companies,
-            "locations": self.locations,
-            "skills": self.skills,
-            "vacancy_skill": self.links,
-        }
+    def stored_tables(self) -> Tables:
+        return Tables({
+            "vacancies": lambda: self.vacancies,
+            "companies": lambda: self.companies,
+            "locations": lambda: self.locations,
+            "skills": lambda: self.skills,
+            "vacancy_skill": lambda: self.links,
+        })
 
 
 class Curation:
     """Clean tables derived from the stored tables and the curation lookups."""
 
     def __init__(
-        self,
-        vacancies: DataFrame,
-        skills: DataFrame,
-        links: DataFrame,
-        companies: DataFrame,
-        lookups: Lookups,
-        collection: Collection | None = None,
+        self, stored: Mapping[str, DataFrame], lookups: Lookups, collection: Collection | None = None,
+        materialize: bool = True,
     ):
-        self.collection = collection
-        self.stored_vacancies = vacancies
-        self.stored_skills = skills
-        self.stored_links = links
-        self.stored_companies = companies
+        """``stored`` holds the stored tables by name, built or saved. With
+        ``materialize`` the clean postings are computed once for jobs that read
+        them several times."""
+        self.stored = stored
         self.lookups = lookups
+        self.collection = collection
+        self.materialize = materialize
 
     @classmethod
     def of(cls, collection: Collection, lookups: Lookups) -> "Curation":
-        return cls(
-            collection.vacancies,
-            collection.skills,
-            collection.links,
-            collection.companies,
-            lookups,
-            collection=collection,
-        )
+        return cls(collection.stored_tables(), lookups, collection, collection.materialize)
+
+    @property
+    def stored_vacancies(self) -> DataFrame:
+        return self.stored["vacancies"]
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -140,20 +150,16 @@ class Curation:
 
     @cached_property
     def vacancies(self) -> DataFrame:
-        # Read by the clean links and by most reports: computed once.
-        return cur.translate_companies(self.relevant, self.lookups).checkpoint(eager=True)
+        clean = cur.translate_companies(self.relevant, self.lookups)
+        return clean.checkpoint(eager=True) if self.materialize else clean
 
     @cached_property
     def skill_merge(self) -> DataFrame:
-        return cur.merge_skill_synonyms(self.stored_skills, self.lookups)
+        return cur.merge_skill_synonyms(self.stored["skills"], self.lookups)
 
     @cached_property
     def links(self) -> DataFrame:
-        # The remap holds at most twice as many ids as the first-pass
-        # dictionary has entries, so a small dictionary proves it small.
-        links = cur.curate_links(
-            self.stored_links, self.skill_merge, self.vacancies, remap_small=self.lookups.small or None
-        )
+        links = cur.curate_links(self.stored["vacancy_skill"], self.skill_merge, self.vacancies)
         return links.checkpoint(eager=True)
 
     @cached_property
@@ -162,11 +168,11 @@ class Curation:
 
     @cached_property
     def companies(self) -> DataFrame:
-        return cur.translated_company_dimension(self.stored_companies, self.lookups)
-
-    def clean_tables(self) -> dict[str, DataFrame]:
-        return {
-            "clean_vacancies": self.vacancies,
-            "clean_skills": self.skills,
-            "clean_links": self.links,
-        }
+        return cur.translated_company_dimension(self.stored["companies"], self.lookups)
+
+    def clean_tables(self) -> Tables:
+        return Tables({
+            "clean_vacancies": lambda: self.vacancies,
+            "clean_skills": lambda: self.skills,
+            "clean_links": lambda: self.links,
+        })

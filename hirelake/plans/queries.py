@@ -17,7 +17,7 @@ from hirelake.operators import dimensions as dims
 from hirelake.plans import etl
 from hirelake.plans.collection import Collection, Curation
 from hirelake.schemas import STORED_TABLES
-from hirelake.session import work_dir
+from hirelake.session import ensure_checkpoint_dir, work_dir
 from hirelake.sources import csv_io
 from hirelake.sources.landed import LandedData
 from hirelake.streaming import ingest
@@ -30,8 +30,13 @@ def _collection(spark: SparkSession, data_dir: str, shared: bool = True) -> Coll
     return Collection.from_folder(spark, data_dir, materialize=shared)
 
 
-def _curation(spark: SparkSession, data_dir: str) -> Curation:
-    return Curation.of(_collection(spark, data_dir), LandedData(spark, data_dir).lookups())
+def _curation(spark: SparkSession, data_dir: str, shared: bool = True) -> Curation:
+    return Curation.of(_collection(spark, data_dir, shared), LandedData(spark, data_dir).lookups())
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean postings for a report that reads them once."""
+    return _curation(spark, data_dir, shared=False).vacancies
 
 
 # --- Listing and admission ---------------------------------------------------
@@ -57,7 +62,7 @@ def docs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_without_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed ids whose run landed no readable document for them."""
     c = _collection(spark, data_dir)
-    return listing.listed_without_doc(c.listed, c.details)
+    return listing.listed_without_doc(c.listed, c.admitted)
 
 
 # --- Deduplication, parsing, dimensions --------------------------------------
@@ -186,7 +191,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Curation ----------------------------------------------------------------
 
 def curate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _curation(spark, data_dir).vacancies
+    return _clean(spark, data_dir)
 
 
 def merge_skill_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,15 +237,15 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Notebook reports --------------------------------------------------------
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_share(_curation(spark, data_dir).vacancies)
+    return reports.category_share(_clean(spark, data_dir))
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_counts(_curation(spark, data_dir).vacancies)
+    return reports.daily_counts(_clean(spark, data_dir))
 
 
 def peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.peak_day(reports.daily_counts(_curation(spark, data_dir).vacancies))
+    return reports.peak_day(reports.daily_counts(_clean(spark, data_dir)))
 
 
 def skill_type_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,15 +254,15 @@ def skill_type_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.salary_disclosure(_curation(spark, data_dir).vacancies)
+    return reports.salary_disclosure(_clean(spark, data_dir))
 
 
 def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.salary_summary(_curation(spark, data_dir).vacancies)
+    return reports.salary_summary(_clean(spark, data_dir))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.headline_kpis(_curation(spark, data_dir).vacancies)
+    return reports.headline_kpis(_clean(spark, data_dir))
 
 
 def top_skills_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,11 +281,11 @@ def top_skills_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_companies(_curation(spark, data_dir).vacancies, 10)
+    return reports.top_companies(_clean(spark, data_dir), 10)
 
 
 def salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.salary_ranking(_curation(spark, data_dir).vacancies)
+    return reports.salary_ranking(_clean(spark, data_dir))
 
 
 def skill_demand_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +299,7 @@ def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.salary_by_location(_curation(spark, data_dir).vacancies)
+    return reports.salary_by_location(_clean(spark, data_dir))
 
 
 def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,6 +308,17 @@ def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.skill_demand_trend(cur.links, cur.skills, cur.vacancies)
 
 
+def company_salary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hiring company pays."""
+    return reports.company_salary_profile(_clean(spark, data_dir))
+
+
+def time_on_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long postings of each category stay listed."""
+    cur = _curation(spark, data_dir, shared=False)
+    return reports.time_on_board(cur.vacancies, cur.collection.listed, cur.collection.pages)
+
+
 def monthly_company_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_company_trend(_collection(spark, data_dir, shared=False).vacancies)
 
@@ -324,14 +340,12 @@ def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _collection(spark, data_dir)
-    return quality.run_summary(
-        c.pages, c.docs, c.listed, c.details, c.quarantine, postings.dedup_summary(c.first)
-    )
+    return quality.run_summary(c.pages, c.docs, c.listed, c.admitted)
 
 
 def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _collection(spark, data_dir)
-    return quality.search_coverage(c.listed, c.details)
+    return quality.search_coverage(c.listed, c.admitted)
 
 
 # --- Area tree ---------------------------------------------------------------
@@ -345,8 +359,9 @@ def area_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat = areas.area_flatten(LandedData(spark, data_dir).area_roots)
-    return areas.area_postings(flat, _collection(spark, data_dir).vacancies)
+    landed = LandedData(spark, data_dir)
+    vacancies = _collection(spark, data_dir, shared=False).vacancies
+    return areas.area_postings(areas.area_flatten(landed.area_roots), vacancies, landed.area_names)
 
 
 # --- Approximate reports -----------------------------------------------------
@@ -357,12 +372,11 @@ def approx_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_salary_quantiles(_curation(spark, data_dir).vacancies)
+    return approx.approx_salary_quantiles(_clean(spark, data_dir))
 
 
 def approx_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _collection(spark, data_dir)
-    return approx.approx_top_skills(c.vacancies, c.skills, c.links)
+    return approx.approx_top_skills(_collection(spark, data_dir, shared=False).staged)
 
 
 # --- Models ------------------------------------------------------------------
@@ -381,20 +395,31 @@ def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Writing jobs ------------------------------------------------------------
 
-def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole collection ETL into a fresh folder; rows per stored table."""
-    return etl.run_etl(_collection(spark, data_dir), work_dir(spark, "etl"))
+def etl_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Whole collection ETL into ``target`` (a fresh folder by default), whose
+    earlier tables it replaces; rows per stored table."""
+    return etl.run_etl(_collection(spark, data_dir), target or work_dir(spark, "etl"))
 
 
-def notebook_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole curation job into a fresh folder; rows per clean table."""
-    return etl.run_curation(_curation(spark, data_dir), work_dir(spark, "curation"))
+def notebook_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, saved: str | None = None
+) -> DataFrame:
+    """Whole curation job into ``target`` (a fresh folder by default); rows per
+    clean table. With ``saved``, the folder of an earlier ETL run, its tables are
+    curated instead of building them from the landed documents."""
+    curation = _curation(spark, data_dir)
+    if saved:
+        curation = Curation(etl.saved_tables(spark, saved), LandedData(spark, data_dir).lookups())
+    return etl.run_curation(curation, target or work_dir(spark, "curation"))
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the five stored tables as CSV and check the round trip."""
+def csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export the five stored tables as CSV to ``target`` and check the round
+    trip. An earlier export there is replaced; by default it is one folder for
+    the session."""
     tables = _collection(spark, data_dir).stored_tables()
-    return csv_io.export_round_trip(spark, tables, STORED_TABLES, work_dir(spark, "csv"))
+    folder = target or f"{ensure_checkpoint_dir(spark)}/csv-export"
+    return csv_io.export_round_trip(spark, tables, STORED_TABLES, folder)
 
 
 def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,11 +434,12 @@ def _all_runs(c: Collection) -> list[int]:
     return [r[0] for r in runs.collect()]
 
 
-def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every run in order into a fresh store; rows inserted per table."""
+def incremental_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load every run in order into ``store`` (a fresh folder by default); rows
+    inserted per table. What the store holds already is not inserted again."""
     c = _collection(spark, data_dir)
     keys = c.admitted.checkpoint(eager=True)
-    return loading.incremental_load(spark, c.docs, keys, _all_runs(c), work_dir(spark, "store"))
+    return loading.incremental_load(spark, c.docs, keys, _all_runs(c), store or work_dir(spark, "store"))
 
 
 def new_links(spark: SparkSession, data_dir: str) -> DataFrame:

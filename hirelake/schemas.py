@@ -90,6 +90,8 @@ AREA_ROOT = T.StructType(
     ]
 )
 
+AREA_NAMES = T.StructType([T.StructField("area_id", T.StringType()), T.StructField("name", T.StringType())])
+
 LABEL_MAP = T.StructType(
     [
         T.StructField("dict", T.StringType()),

@@ -9,13 +9,11 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.functions.lookup import MAX_BROADCAST_ROWS, row_count_at_most
 
 
 def _table_path(folder: str, name: str) -> str:
@@ -42,6 +40,11 @@ def read_label_map(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LABEL_MAP).parquet(path)
 
 
+def read_area_names(spark: SparkSession, path: str) -> DataFrame:
+    """Further names of area-tree nodes as (area_id, name)."""
+    return spark.read.schema(schemas.AREA_NAMES).parquet(path)
+
+
 def read_skill_classes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SKILL_CLASSES).parquet(path)
 
@@ -58,15 +61,6 @@ class Lookups:
     skill_classes: DataFrame
     category_allowlist: DataFrame
 
-    @cached_property
-    def small(self) -> bool:
-        """True when every lookup table is within the broadcast bound. One
-        bounded count per table covers every dictionary inside it."""
-        return all(
-            row_count_at_most(t, MAX_BROADCAST_ROWS)
-            for t in (self.label_map, self.skill_classes, self.category_allowlist)
-        )
-
     def dictionary(self, name: str) -> DataFrame:
         """One dictionary as (source, target), one row per source."""
         return (
@@ -95,6 +89,10 @@ class LandedData:
     def area_roots(self) -> DataFrame:
         return read_area_roots(self.spark, _table_path(self.folder, "area_roots"))
 
+    @property
+    def area_names(self) -> DataFrame:
+        return read_area_names(self.spark, _table_path(self.folder, "area_names"))
+
     @property
     def posting_docs_stream_path(self) -> str:
         """The documents table as a path a file stream accepts: streams read

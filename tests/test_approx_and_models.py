@@ -26,7 +26,6 @@ def test_approx_top_skills_bounds(spark, small_dir):
     true = {r["name"]: r["n"] for r in c.links.join(c.skills.withColumnRenamed("id", "skill_id"), "skill_id")
             .groupBy("name").agg(F.count(F.lit(1)).alias("n")).collect()}
     got = {r["skill_name"]: r["est_postings"] for r in queries.approx_top_skills(spark, small_dir).collect()}
-    assert len(got) <= 200
     assert all(name in got for name, k in true.items() if k >= 0.01 * n)
     assert all(true[name] >= 0.005 * n for name in got)
     assert all(abs(got[name] - true[name]) <= 0.001 * n for name in got)

@@ -38,7 +38,7 @@ def test_flatten_and_search_match_walk(spark, small_dir):
 
 
 def test_subtree_totals_add_up(spark, small_dir):
-    rows = {r["id"]: r for r in queries.area_postings(spark, small_dir).collect()}
+    rows = {r["id"]: r for r in queries.area_postings(spark, small_dir).collect() if r["id"]}
     flat = {r["id"]: r for r in queries.area_flatten(spark, small_dir).collect()}
     for node_id, r in rows.items():
         children = [c for c in flat.values() if c["parent_id"] == node_id]

@@ -72,7 +72,7 @@ def test_dense_ids_match_sorting(spark):
     df = spark.createDataFrame(rows, "k long, pos int").repartition(7)
     expected = {k: i + 1 for i, (k, _) in enumerate(sorted(rows))}
     # The range-by-range path, then the small-input window path.
-    ranged = with_dense_ids(df, ["k", "pos"], num_ranges=5, small_rows=0)
+    ranged = with_dense_ids(df, ["k", "pos"], num_ranges=5)
     assert {r["k"]: r["id"] for r in ranged.collect()} == expected
     windowed = with_dense_ids(df, ["k", "pos"])
     assert {r["k"]: r["id"] for r in windowed.collect()} == expected

@@ -1,30 +1,22 @@
-"""Hot-key joins give the plain join's rows, whichever path they take."""
+"""The spread dimension join gives the result of a plain join."""
 
 from __future__ import annotations
 
-from hirelake.functions.joins import hot_keys, join_dimension
+import pytest
 
+from hirelake.functions.joins import join_dimension
 
-def _facts(spark):
-    # One key holds most rows; some keys have no dimension row; one is NULL.
-    rows = [(i, "hot") for i in range(600)] + [(1000 + i, f"k{i % 37}") for i in range(300)]
-    rows += [(5000, None), (5001, "missing")]
-    return spark.createDataFrame(rows, "h_id long, name string")
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_keys_join_like_others(spark, how):
+    facts = spark.createDataFrame([(i, None if i % 50 == 0 else "hot" if i % 3 else f"k{i % 40}") for i in range(600)], "h_id int, name string")
+    dimension = spark.createDataFrame([("hot", 1), *((f"k{i}", i + 2) for i in range(30))], "name string, id int")
+    found = join_dimension(facts, dimension, "name", how, spread_by=["h_id"])
+    plain = facts.join(dimension, "name", how)
+    assert found.columns == plain.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
 
-def _dimension(spark):
-    return spark.createDataFrame([("hot", 1)] + [(f"k{i}", 10 + i) for i in range(37)], "name string, id int")
 
-
-def test_hot_keys_finds_the_dominant_key(spark):
-    assert hot_keys(_facts(spark), "name", min_share=0.2) == ["hot"]
-
-
-def test_salted_and_broadcast_joins_match_plain_join(spark):
-    facts, dim = _facts(spark), _dimension(spark)
-    for how in ("inner", "left"):
-        plain = sorted(map(tuple, facts.join(dim, "name", how).select("h_id", "name", "id").collect()), key=str)
-        salted = join_dimension(facts, dim, "name", how, salts=8, min_share=0.2, broadcast_rows=0)
-        broadcast = join_dimension(facts, dim, "name", how)
-        for got in (salted, broadcast):
-            assert sorted(map(tuple, got.select("h_id", "name", "id").collect()), key=str) == plain
+def test_other_joins_are_refused(spark):
+    with pytest.raises(ValueError):
+        join_dimension(spark.range(1), spark.range(1), "id", "right")

@@ -34,8 +34,10 @@ def test_stops_at_absent_or_failed_page(spark):
 def test_page_count_defaults_and_limits(spark):
     rows = [_page(1, 0, None, ["a"]), _page(1, 1, None, ["b"]),
             _page(2, 0, 2, ["x"]), _page(2, 1, 2, ["y", "x", None]), _page(2, 2, 2, ["z"]),
-            _page(3, 1, 2, ["q"])]
-    assert _listed(spark, rows) == [(1, "a", 0, 0), (2, "x", 0, 0), (2, "y", 1, 0)]
+            _page(3, 1, 2, ["q"]),
+            # A first page that reports no pages was walked all the same.
+            _page(4, 0, 0, ["v"]), _page(4, 1, 0, ["w"])]
+    assert _listed(spark, rows) == [(1, "a", 0, 0), (2, "x", 0, 0), (2, "y", 1, 0), (4, "v", 0, 0)]
 
 
 def test_earliest_landing_of_a_page_wins(spark):

@@ -47,6 +47,16 @@ def test_single_report_reads_only_needed_columns(spark, small_dir):
     assert doc_scans and all("key_skills" not in line and "specializations" not in line for line in doc_scans)
 
 
+@pytest.mark.parametrize("name", ["vw_vacancies_full", "vw_daily_posting_trend", "salary_by_location", "category_share"])
+def test_reports_start_no_job_before_their_result_is_read(spark, small_dir, name):
+    spark.sparkContext.setJobGroup(f"planning {name}", name)
+    try:
+        getattr(queries, name)(spark, small_dir)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"planning {name}")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.mark.parametrize("name", ["vw_skill_demand", "dim_skills", "curate_links", "salary_ranking"])
 def test_partition_count_changes_nothing(spark, small_dir, name):
     before = spark.conf.get("spark.sql.shuffle.partitions")
