@@ -49,15 +49,17 @@ def _trigrams(text: str | None) -> np.ndarray:
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> dict[str, np.ndarray]:
     """Log probability of every trigram bucket by language, from at most
-    ``sample`` labelled rows a language, chosen by hash. Rows with a NULL label
-    or text are left out. The undetermined language knows no trigram from another."""
+    ``sample`` labelled texts a language: those with the smallest hashes, copies
+    counting once. Rows with a NULL label or text are left out. The undetermined
+    language knows no trigram from another."""
     rows = labelled.select(F.lower(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    # Hashes are ranked first, so that texts are read only for the sample.
-    hashes = rows.select("lang", F.xxhash64("text").alias("hash")).withColumn("_n", F.row_number().over(
-        Window.partitionBy("lang").orderBy("hash"))).filter(F.col("_n") <= F.lit(sample)).select("lang", "hash").distinct()
-    rows = rows.withColumn("hash", F.xxhash64("text")).join(hashes, ["lang", "hash"], "left_semi")
-    rows = rows.withColumn("_n", F.row_number().over(chosen)).filter(F.col("_n") <= F.lit(sample))
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    # Hashes are ranked first: each language's limit, one row, then picks the
+    # texts where they are read, and only those are shuffled.
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    ranked = rows.select("lang", "hash").distinct().withColumn("_n", F.row_number().over(by_hash)).filter(F.col("_n") <= F.lit(sample))
+    limits = ranked.groupBy("lang").agg(F.max("hash").alias("limit"))
+    rows = rows.join(F.broadcast(limits), "lang").filter("hash <= limit").dropDuplicates(["lang", "hash"])
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         total = sum(map(_trigrams, group["text"]), np.zeros(_BUCKETS))
