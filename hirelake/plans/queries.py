@@ -413,6 +413,22 @@ def notebook_run(
     return etl.run_curation(curation, target or work_dir(spark, "curation"))
 
 
+def collection_cycle(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the recurring job twice on one store in ``target`` (a fresh folder by
+    default): for the earlier half of the landed runs, then for the later half.
+    Rows of every saved table after each."""
+    landed = LandedData(spark, data_dir)
+    folder = target or work_dir(spark, "cycle")
+    runs = sorted(r[0] for r in landed.posting_docs.select("run_id").distinct().collect())
+    middle, last = (runs[(len(runs) - 1) // 2], runs[-1]) if runs else (0, 0)
+    counts = []
+    for number, (part, load_run) in enumerate([(F.col("run_id") <= middle, middle), (F.col("run_id") > middle, last)], 1):
+        collection = Collection(landed.posting_docs.filter(part), landed.search_pages.filter(part))
+        saved = etl.run_cycle(collection, landed.lookups(), folder, load_run)
+        counts.append(saved.select(F.lit(number).alias("collection"), "table_name", "row_count"))
+    return counts[0].unionByName(counts[1])
+
+
 def csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the five stored tables as CSV to ``target`` and check the round
     trip. An earlier export there is replaced; by default it is one folder for
