@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
@@ -33,6 +34,10 @@ _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_COST = 10.0
 
 
+def _lengths(lists: pa.ListArray) -> list[int]:
+    return pc.fill_null(pc.list_value_length(lists), 0).to_pylist()
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -60,9 +65,10 @@ class PieceModel:
         self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), 0)
         self.unknown_score = min(self.scores.values(), default=0.0) - _UNKNOWN_COST
         text = {_CONTROL: "", _UNKNOWN: " ⁇ "}
-        self.text = [text.get(p.type, p.piece.replace(_SPACE, " ")).encode() for p in proto.pieces]
+        texts = [text.get(p.type, p.piece.replace(_SPACE, " ")).encode() for p in proto.pieces]
         for value, i in self.bytes.items():
-            self.text[i] = bytes([value])
+            texts[i] = bytes([value])
+        self.text = pa.array(texts, pa.binary())
         self._apart: dict[tuple[str, str], bool] = {}
         self._cached = WordCache(self.encode_words)
 
@@ -139,9 +145,17 @@ class PieceModel:
         """The ids of whole texts, in the same form."""
         return self._cached([" " + t if self.first_space and t else t for t in texts])
 
-    def decode(self, ids: Iterable[int]) -> str:
-        text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.first_space and text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; NULL for a NULL list and for one holding NULL."""
+        ends = np.cumsum([0, *_lengths(ids)], dtype=np.int32)
+        parts = pa.ListArray.from_arrays(pa.array(ends), self.text.take(ids.flatten()), mask=ids.is_null())
+        texts = pc.binary_join(parts, b"")
+        if self.first_space:
+            texts = pc.replace_substring_regex(texts, "^ ", "")
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that cut a character apart
+            return pa.array([None if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -185,12 +199,9 @@ def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids", out_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _loaded(model)
         for batch in batches:
-            column = batch.column(at)
-            sizes = [len(x) if x.is_valid else 0 for x in column]
-            for low, high in slices(sizes, _SLICE // 4):
+            for low, high in slices(_lengths(batch.column(at)), _SLICE // 4):
                 part = batch.slice(low, high - low)
-                texts = [None if ids is None else pieces.decode(ids) for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*kept, out_col])
+                yield pa.RecordBatch.from_arrays([*part.columns, pieces.decode(part.column(at))], [*kept, out_col])
 
     schema = ", ".join(f"`{c}` {_type(encoded, c)}" for c in kept)
     return encoded.select(*kept).mapInArrow(run, f"{schema}, `{out_col}` string")

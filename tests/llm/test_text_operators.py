@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -221,6 +222,15 @@ def test_pieces_equal_the_library_and_decode_exactly(spark, rows):
     assert Counter((r.doc_id, r.text, None if r.ids is None else tuple(r.ids)) for r in found) == expected
 
 
+@pytest.mark.parametrize("texts", [[], [""] * 3000, [None, "", " ", "  a ", "\n b", "é"], ["a b"] * 5])
+def test_batches_of_odd_texts_decode_exactly(texts):
+    model = sentence_pieces.PieceModel(sentence_pieces.read_model(model_file("piece_bpe_32k.model")))
+    ids = [None if t is None else np.frombuffer(model.encode([t])[0], "<i4").tolist() for t in texts]
+    assert model.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == texts
+    cut = [model.bytes[b] for b in "日".encode()[:2]]
+    assert model.decode(pa.array([cut, [None]], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", None]
+
+
 def test_unigram_pieces_have_the_best_score():
     """A hand-made unigram model, against trying every segmentation."""
     from sentencepiece import sentencepiece_model_pb2
