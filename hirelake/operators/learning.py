@@ -22,6 +22,7 @@ from hirelake.operators.curation import OTHER_CATEGORY
 
 NUM_FEATURES = 1 << 16
 PAY_FEATURES = 1 << 14
+PAY_PENALTY = 0.2
 _WORD_SPLIT = r"(?U)[^\p{L}\p{N}]+"
 
 
@@ -60,42 +61,45 @@ def category_from_title(labelled: DataFrame, holdout_mod: int = 5) -> DataFrame:
     return to_name.transform(scored).select("h_id", "held_out", "predicted")
 
 
-def salary_estimate(clean: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:
-    """(h_id, category_en, location, est_min_usd, est_max_usd) for postings that
-    do not disclose a dollar minimum.
+def _pay_rows(postings: DataFrame) -> DataFrame:
+    """Hashed terms (the category, the city and each skill) and dollar bounds
+    of clean postings."""
+    named = F.array(F.concat(F.lit("category "), "category_en"), F.concat(F.lit("city "), "location"))
+    skills = F.transform(F.split("skills", ";"), lambda s: F.concat(F.lit("skill "), s))
+    terms = F.concat(named, F.coalesce(skills, F.array().cast("array<string>")))
+    rows = postings.select(
+        "h_id", "category_en", "location", "min_salary_usd", "max_salary_usd",
+        F.filter(terms, lambda t: t.isNotNull()).alias("terms"),
+    )
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=PAY_FEATURES, binary=True).transform(rows)
+
+
+def salary_estimate(postings: DataFrame, archive: DataFrame) -> DataFrame:
+    """(h_id, category_en, location, est_min_usd, est_max_usd) for those of the
+    clean ``postings`` that do not disclose a dollar minimum.
 
-    Two linear models on hashed terms (the category, the city and each skill)
-    are fitted to the disclosed postings: one for the logarithm of the minimum,
-    one for that of the range, maximum over minimum. A range is at least 1, so
-    no estimated minimum exceeds its maximum. Without disclosed postings the
-    estimates are NULL.
+    Two linear models on hashed terms are fitted to the disclosed pay of the
+    postings and of the ``archive`` of earlier ones, curated alike: one for the
+    logarithm of the minimum, one for that of the range, maximum over minimum. A
+    range is at least 1, so no estimated minimum exceeds its maximum. Without
+    disclosed pay the estimates are NULL.
     """
-    names = links.join(skills.select(F.col("id").alias("skill_id"), "name"), "skill_id")
-    names = names.groupBy("h_id").agg(F.collect_set(F.concat(F.lit("skill "), "name")).alias("_skills"))
-    terms = F.concat(
-        F.array(F.concat(F.lit("category "), "category_en"), F.concat(F.lit("city "), "location")),
-        F.coalesce("_skills", F.array().cast("array<string>")),
-    )
-    rows = clean.join(names, "h_id", "left").select(
-        "h_id", "category_en", "location", F.filter(terms, lambda t: t.isNotNull()).alias("terms"),
-        F.when(F.col("min_salary_usd") > 0, F.ln("min_salary_usd")).alias("low"),
-        F.when(
-            F.col("max_salary_usd") >= F.col("min_salary_usd"), F.ln(F.try_divide("max_salary_usd", "min_salary_usd"))
-        ).alias("range"),
-        F.col("min_salary_usd").isNull().alias("_undisclosed"),
-    )
-    rows = HashingTF(inputCol="terms", outputCol="features", numFeatures=PAY_FEATURES, binary=True).transform(rows)
-    rows = rows.checkpoint()
-    estimated = rows.filter("_undisclosed")
+    low, high = F.col("min_salary_usd"), F.col("max_salary_usd")
+    known = _pay_rows(postings.unionByName(archive).filter(low > 0)).select(
+        "features", F.ln(low).alias("low"), F.when(high >= low, F.ln(high / low)).alias("range")
+    ).checkpoint()
+    estimated = _pay_rows(postings.filter(low.isNull()))
     for target in ("low", "range"):
-        known = rows.filter(F.col(target).isNotNull())
-        if known.isEmpty():
+        examples = known.filter(F.col(target).isNotNull())
+        if examples.isEmpty():
             estimated = estimated.withColumn(f"est_{target}", F.lit(None).cast("double"))
             continue
-        model = LinearRegression(labelCol=target, predictionCol=f"est_{target}", regParam=0.3, solver="l-bfgs").fit(known)
+        model = LinearRegression(
+            labelCol=target, predictionCol=f"est_{target}", regParam=PAY_PENALTY, solver="l-bfgs"
+        ).fit(examples)
         estimated = model.transform(estimated)
-    low = F.exp("est_low")
-    high = low * F.exp(F.greatest(F.coalesce("est_range", F.lit(0.0)), F.lit(0.0)))
+    est_min = F.exp("est_low")
+    est_max = est_min * F.exp(F.greatest(F.coalesce("est_range", F.lit(0.0)), F.lit(0.0)))
     return estimated.select(
-        "h_id", "category_en", "location", F.round(low, 2).alias("est_min_usd"), F.round(high, 2).alias("est_max_usd")
+        "h_id", "category_en", "location", F.round(est_min, 2).alias("est_min_usd"), F.round(est_max, 2).alias("est_max_usd")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import currency
-from hirelake.operators import approx, areas, learning, listing, loading, postings, quality, reports, views
+from hirelake.operators import approx, areas, history, learning, listing, loading, postings, quality, reports, suggestions, views
 from hirelake.operators import dimensions as dims
 from hirelake.plans import etl
 from hirelake.plans.collection import Collection, Curation
@@ -104,6 +104,16 @@ def posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.posting_changes(c.docs, c.admitted)
 
 
+def posting_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of each posting with the runs between which it held. The
+    landed runs are added to the history in ``target`` (a fresh folder by
+    default); runs it holds already change nothing."""
+    c = _collection(spark, data_dir)
+    folder = f"{target or work_dir(spark, 'history')}/posting_history"
+    history.append_changes(spark, history.run_copies(c.docs, c.admitted), folder)
+    return history.versions(spark, folder)
+
+
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per day between publication and first landing."""
     return postings.publication_lag(_collection(spark, data_dir, shared=False).staged)
@@ -338,6 +348,11 @@ def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dictionary_gaps(c.vacancies, c.skills, c.links, LandedData(spark, data_dir).lookups())
 
 
+def dictionary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest dictionary entry for values that only a slip keeps from matching."""
+    return suggestions.suggest_entries(dictionary_gaps(spark, data_dir), LandedData(spark, data_dir).lookups().label_map)
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _collection(spark, data_dir)
     return quality.run_summary(c.pages, c.docs, c.listed, c.admitted)
@@ -388,9 +403,11 @@ def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated dollar range for relevant postings that do not disclose pay."""
-    cur = _curation(spark, data_dir)
-    return learning.salary_estimate(cur.vacancies, cur.links, cur.skills)
+    """Estimated dollar range for relevant postings that do not disclose pay,
+    learned from those that do and from the vacancies of earlier years."""
+    landed = LandedData(spark, data_dir)
+    archive = Curation({"vacancies": landed.vacancy_archive}, landed.lookups(), materialize=False)
+    return learning.salary_estimate(_curation(spark, data_dir).vacancies, archive.vacancies)
 
 
 # --- Writing jobs ------------------------------------------------------------

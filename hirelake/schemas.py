@@ -151,6 +151,11 @@ STORED_TABLES = {
     "vacancy_skill": VACANCY_SKILL,
 }
 
+# Content a posting had from one run on, and a digest to compare it by.
+POSTING_HISTORY = T.StructType(
+    VACANCIES.fields + [T.StructField("from_run", T.LongType()), T.StructField("digest", T.StringType())]
+)
+
 # --- Curated tables ----------------------------------------------------------
 
 CLEAN_VACANCIES = T.StructType(

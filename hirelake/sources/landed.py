@@ -45,6 +45,11 @@ def read_area_names(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.AREA_NAMES).parquet(path)
 
 
+def read_vacancy_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Stored vacancies of earlier years."""
+    return spark.read.schema(schemas.VACANCIES).parquet(path)
+
+
 def read_skill_classes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SKILL_CLASSES).parquet(path)
 
@@ -93,6 +98,10 @@ class LandedData:
     def area_names(self) -> DataFrame:
         return read_area_names(self.spark, _table_path(self.folder, "area_names"))
 
+    @property
+    def vacancy_archive(self) -> DataFrame:
+        return read_vacancy_archive(self.spark, _table_path(self.folder, "vacancy_archive"))
+
     @property
     def posting_docs_stream_path(self) -> str:
         """The documents table as a path a file stream accepts: streams read

@@ -7,7 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from hirelake.operators.learning import salary_estimate
 from hirelake.plans import queries
+from hirelake.plans.collection import Curation
+from hirelake.sources.landed import LandedData
 
 
 def test_approx_skill_demand_close_to_exact(spark, small_dir):
@@ -42,3 +45,18 @@ def test_category_model_beats_majority(spark, data_root):
     base = test.agg(F.avg((F.col("category_en") == F.lit(top)).cast("double"))).collect()[0][0]
     assert acc >= base + 0.10
     assert pred.filter(F.col("predicted") == "Other").count() == 0
+
+
+def test_salary_estimates_beat_the_median(spark, data_root):
+    """A fifth of the archived vacancies hide their pay and are estimated."""
+    landed = LandedData(spark, os.path.join(data_root, "sf0.01"))
+    archive = Curation({"vacancies": landed.vacancy_archive}, landed.lookups(), materialize=False).vacancies.checkpoint()
+    held_out = F.pmod(F.xxhash64("h_id"), F.lit(5)) == 0
+    bounds = {c: F.lit(None).cast("decimal(18,2)") for c in ("min_salary_usd", "max_salary_usd")}
+    estimates = salary_estimate(archive.filter(held_out).withColumns(bounds), archive.filter(~held_out))
+    paid = archive.filter("min_salary_usd > 0").select("h_id", F.ln("min_salary_usd").alias("true"))
+    middle = paid.filter(~held_out).agg(F.median("true")).first()[0]
+    error, of_median = estimates.join(paid, "h_id").agg(
+        F.avg(F.abs(F.ln("est_min_usd") - F.col("true"))), F.avg(F.abs(F.lit(middle) - F.col("true")))
+    ).first()
+    assert error < 0.85 * of_median

@@ -122,19 +122,21 @@ def test_area_counts_add_up(spark, small_dir):
 def test_salary_estimate_uses_category_city_and_skills(spark):
     """On made-up postings whose pay depends on all three, the estimates for
     undisclosed ones are far closer than the median."""
-    pay, rows, links = {}, [], []
+    pay, rows = {}, []
     for i in range(1200):
-        skill, category, city = i % 3 + 1, "ab"[i // 3 % 2], "xy"[i // 6 % 2]
-        pay[i] = 500 * 2**skill * (3 if category == "b" else 1) * (1.5 if city == "y" else 1)
+        skill, category, city = i % 3, "ab"[i // 3 % 2], "xy"[i // 6 % 2]
+        pay[i] = 1000 * 2**skill * (3 if category == "b" else 1) * (1.5 if city == "y" else 1)
         shown = Decimal(str(pay[i])) if i % 5 else None
-        rows.append((i, category, city, shown, shown and shown * 2))
-        links.append((i, skill))
+        rows.append((i, category, city, ["one", "two", "three"][skill] + ";any", shown, shown and shown * 2))
     clean = spark.createDataFrame(
-        rows, "h_id long, category_en string, location string, min_salary_usd decimal(18,2), max_salary_usd decimal(18,2)"
+        rows, "h_id long, category_en string, location string, skills string, "
+        "min_salary_usd decimal(18,2), max_salary_usd decimal(18,2)"
     )
-    skills = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "id int, name string")
-    found = salary_estimate(clean, spark.createDataFrame(links, schemas.VACANCY_SKILL), skills).collect()
-    assert {r.h_id for r in found} == {i for i in pay if i % 5 == 0}
+    current, archive = clean.filter("h_id < 600"), clean.filter("h_id >= 600")
+    found = salary_estimate(current, archive).collect()
+    assert {r.h_id for r in found} == {i for i in pay if i % 5 == 0 and i < 600}
     assert all(r.est_min_usd <= r.est_max_usd for r in found)
     middle = sorted(pay.values())[600]
     assert sum(abs(r.est_min_usd - pay[r.h_id]) for r in found) < 0.5 * sum(abs(middle - pay[r.h_id]) for r in found)
+    unknown = salary_estimate(current.filter("min_salary_usd IS NULL"), archive.limit(0)).collect()
+    assert len(unknown) == 120 and all(r.est_min_usd is None for r in unknown)
