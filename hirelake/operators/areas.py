@@ -1,9 +1,8 @@
 """The board's area tree: flattening, name search and posting counts.
 
-The tree has a fixed, small size (it does not grow with the postings), and
-Spark schemas cannot recurse, so it is expanded level by level to the depth
-it is declared with. A node's children are its ``areas``, or its ``items``
-when ``areas`` is NULL or empty.
+The tree has a fixed, small size (it does not grow with the postings). It is
+expanded level by level, as deep as its own schema nests. A node's children are
+its ``areas``, or its ``items`` when ``areas`` is NULL or empty.
 """
 
 from __future__ import annotations
@@ -15,40 +14,35 @@ from hirelake.functions.text import strip_ws
 
 # Lower-case name fragments identifying the home country.
 HOME_COUNTRY_HINTS = ["uzbekistan", "ўзбекистон", "uzbek"]
+# Where a node's children stand, in order of preference.
+CHILD_LISTS = ["areas", "items"]
 
 
-def _children(node: F.Column, has_items: bool) -> F.Column:
-    areas = node["areas"]
-    if not has_items:
-        return areas
-    return F.when(F.coalesce(F.size(areas), F.lit(0)) > 0, areas).otherwise(node["items"])
+def _children(nodes: DataFrame) -> F.Column | None:
+    """The child array of ``node``, or None where the schema nests no deeper."""
+    lists = [F.col(f"node.{c}") for c in CHILD_LISTS if c in nodes.schema["node"].dataType.names]
+    if not lists:
+        return None
+    return F.coalesce(*(F.when(F.size(c) > 0, c) for c in lists))
 
 
 def area_flatten(roots: DataFrame) -> DataFrame:
     """One row per node: id, name, parent_id, depth, path (positions from the
     root, root's pos first), preorder (rank in depth-first pre-order)."""
-    level0 = roots.select(
-        F.struct("id", "name", "areas", "items").alias("node"),
+    current = roots.select(
+        F.struct("id", "name", *(c for c in CHILD_LISTS if c in roots.columns)).alias("node"),
         F.lit(None).cast("string").alias("parent_id"),
         F.lit(0).alias("depth"),
         F.array(F.col("pos")).alias("path"),
     )
-    levels = [level0]
-    current = level0
-    for depth in range(1, 4):
-        has_items = depth == 1
-        nxt = current.select(
-            F.col("node.id").alias("parent_id"),
-            F.col("path"),
-            F.posexplode(_children(F.col("node"), has_items)).alias("i", "child"),
+    levels = [current]
+    while (children := _children(current)) is not None:
+        current = current.select(
+            F.col("node.id").alias("parent_id"), "depth", "path", F.posexplode(children).alias("i", "node")
         ).select(
-            F.col("child").alias("node"),
-            "parent_id",
-            F.lit(depth).alias("depth"),
-            F.concat(F.col("path"), F.array(F.col("i"))).alias("path"),
+            "node", "parent_id", (F.col("depth") + 1).alias("depth"), F.concat("path", F.array("i")).alias("path")
         )
-        levels.append(nxt)
-        current = nxt
+        levels.append(current)
     flat = None
     for lv in levels:
         part = lv.select(

@@ -63,33 +63,6 @@ SEARCH_PAGE = T.StructType(
     ]
 )
 
-# The area tree is recursive; Spark schemas are not, so it is declared to the
-# depth the board uses: root -> node1 -> node2 -> leaf.
-_LEAF = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
-_NODE2 = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("areas", T.ArrayType(_LEAF)),
-    ]
-)
-_NODE1 = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("areas", T.ArrayType(_NODE2)),
-    ]
-)
-AREA_ROOT = T.StructType(
-    [
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("areas", T.ArrayType(_NODE1)),
-        T.StructField("items", T.ArrayType(_NODE1)),
-    ]
-)
-
 AREA_NAMES = T.StructType([T.StructField("area_id", T.StringType()), T.StructField("name", T.StringType())])
 
 LABEL_MAP = T.StructType(

@@ -1,6 +1,6 @@
 """Readers for the collector's landed data and the curation lookups.
 
-Every reader declares its schema, so Parquet prunes unused (also nested)
+Every reader but that of the area tree declares its schema, so Parquet prunes unused (also nested)
 columns and a drifting producer cannot change the table's types.
 ``LandedData`` bundles the tables of one landing folder.
 """
@@ -31,8 +31,8 @@ def read_search_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_area_roots(spark: SparkSession, path: str) -> DataFrame:
-    """The board's area tree, one root per row."""
-    return spark.read.schema(schemas.AREA_ROOT).parquet(path)
+    """The board's area tree, one root per row, as deep as the file nests it."""
+    return spark.read.parquet(path)
 
 
 def read_label_map(spark: SparkSession, path: str) -> DataFrame:

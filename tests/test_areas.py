@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hirelake.operators.areas import HOME_COUNTRY_HINTS
+from hirelake.operators.areas import HOME_COUNTRY_HINTS, area_flatten
 from hirelake.plans import queries
 from hirelake.sources.landed import LandedData
 
@@ -43,3 +43,17 @@ def test_subtree_totals_add_up(spark, small_dir):
     for node_id, r in rows.items():
         children = [c for c in flat.values() if c["parent_id"] == node_id]
         assert r["subtree_postings"] == r["postings"] + sum(rows[c["id"]]["subtree_postings"] for c in children)
+
+
+def test_deep_trees_are_read_whole(spark):
+    """Six levels; children stand in ``items`` where ``areas`` has none."""
+    node, schema = {"id": "5", "name": "n5"}, "struct<id string, name string>"
+    for level in range(4, 0, -1):
+        where, other = ("items", "areas") if level % 2 else ("areas", "items")
+        node = {"id": str(level), "name": f"n{level}", where: [node], other: []}
+        schema = f"struct<id string, name string, areas array<{schema}>, items array<{schema}>>"
+    roots = spark.createDataFrame([(7, "0", "n0", [node])], f"pos int, id string, name string, areas array<{schema}>")
+    found = area_flatten(roots).orderBy("preorder").collect()
+    assert [(r.id, r.parent_id, r.depth, r.path) for r in found] == [
+        (str(i), str(i - 1) if i else None, i, [7] + [0] * i) for i in range(6)
+    ]
