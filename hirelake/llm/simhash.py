@@ -83,17 +83,9 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     return linked.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= F.lit(max_distance)).distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_distance: int = 2
-) -> DataFrame:
-    """One row per document: id, ``text_hash`` (of its text), ``fingerprint``
-    (signed) and ``component_id``, the smallest id reachable over links
-    between fingerprints at most ``max_distance`` bits apart.
-
-    NULL and blank texts share fingerprint 0 and are linked like any other.
-    A document with a NULL id takes part; it never names a component unless
-    all its members have NULL ids. Repeated rows are members like others.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_distance: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``_part``, a label that no two
+    groups share: ids may be missing or stand in several groups."""
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     rows = with_fingerprint(rows, "_text", "fingerprint", shingle)
     rows = stored(rows.select("_id", F.xxhash64("_text").alias("text_hash"), "fingerprint"), "fingerprints")
@@ -103,20 +95,34 @@ def near_duplicates(
         "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_part")
     )
     named = parts.groupBy("_part").agg(F.min("_first").alias("component_id"))
-    of_print = parts.join(named, "_part").select("fingerprint", "component_id")
+    of_print = parts.join(named, "_part").select("fingerprint", "component_id", "_part")
     return rows.join(of_print, "fingerprint").select(
-        F.col("_id").alias(id_col), "text_hash", "fingerprint", "component_id"
+        F.col("_id").alias(id_col), "text_hash", "fingerprint", "component_id", "_part"
     )
 
 
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """One row per document: id, ``text_hash`` (of its text), ``fingerprint``
+    (signed) and ``component_id``, the smallest id reachable over links
+    between fingerprints at most ``max_distance`` bits apart.
+
+    NULL and blank texts share fingerprint 0 and are linked like any other.
+    A document with a NULL id takes part; it never names a component unless
+    all its members have NULL ids. Repeated rows are members like others.
+    """
+    return _grouped(docs, id_col, text_col, shingle, max_distance).drop("_part")
+
+
 def keep_one_of_each(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """``docs`` with one document of every group of near duplicates: the one
     with the smallest id (of equal ids, that with the smallest text hash; of
     equal rows, one). All columns are kept."""
-    found = near_duplicates(docs, id_col, text_col, shingle, max_distance)
-    best = found.groupBy("component_id").agg(
+    found = _grouped(docs, id_col, text_col, shingle, max_distance)
+    best = found.groupBy("_part").agg(
         F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), "text_hash")).alias("best")
     )
     best = best.select(F.col("best.id").alias("_keep_id"), F.col("best.text_hash").alias("_keep_hash")).distinct()

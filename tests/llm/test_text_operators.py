@@ -134,6 +134,13 @@ def test_groups_of_near_duplicates(spark, rows):
     assert simhash.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_unrelated_texts_stay_without_ids_of_their_own(spark):
+    texts = [random_text(random.Random(seed), 80) for seed in range(5)]
+    rows = [(i, t, None, None) for i, t in zip([None, None, 7, 7, 8], texts)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame([*rows, rows[0], rows[2]], DOCS)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter((i, t) for i, t, _, _ in rows)
+
+
 # --- Repeated passages -------------------------------------------------------
 
 def plain_removal(texts, window):
