@@ -19,8 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas svg math".split())
+# What can stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks apart from their surroundings by one line break, and by a blank line.
 LINES = set(
     "address article aside body caption center dd details dialog div dt fieldset figcaption figure footer form header "
@@ -177,6 +179,8 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         attrs = dict(attributes)
+        if self.stack[-1].tag == "head" and tag not in IN_HEAD:
+            self._pop()
         if tag in LINES or tag in SPACED:
             self._close({"p"}, {"table", "td", "th", "caption", "button", "object"})
         if tag in _CELLS | _ROWS | {"tr", "caption"} and not self.open["table"]:
@@ -204,6 +208,8 @@ class _Page(HTMLParser):
             self._close({tag}, {"table"} if tag in _CELLS | {"tr", "li", "p"} else set())
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._pop()
         top = self.stack[-1]
         if top.tag == "style":
             for selectors in _HIDING_RULE.findall(data):

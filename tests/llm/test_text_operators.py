@@ -61,6 +61,9 @@ def rows():
     ("a<pre>  x\n   y</pre>b", "a\n\n  x\n   y\n\nb"),
     ("a</b></p><![odd]><td>b", "a\n\nb"),
     ("<table>x<b><td>a<tr><td><p>b<p>c</table>d", "x\na\nb\n\nc\n\nd"),
+    ("<head><title>no</title><p>Hello", "Hello"),
+    ("<html><head> <meta charset=utf-8><script>no()</script>\n Hello <b>you</b>", "Hello you"),
+    ("<head><basefont size=3><noscript><img>no</noscript><head><link><td>a</td><title>no</title>b", "ab"),
 ])
 def test_page_is_laid_out(html, text):
     assert html_text.render(html) == text
