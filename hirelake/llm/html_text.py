@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.style_rules import hidden_names, on_screen
+
 VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas svg math".split())
 # What can stand in a head; anything else ends it.
@@ -45,8 +47,6 @@ CLOSES = {
 }
 PADDING, MAX_INDENT, MAX_SPAN = 40, 40, 1000
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDING_RULE = re.compile(r"([^{}]+)\{[^{}]*display\s*:\s*none[^{}]*\}", re.I)
-_SIMPLE = re.compile(r"([a-z][a-z0-9]*|\*)?([.#][\w-]+)?", re.I)
 
 
 class _Break(int):
@@ -212,10 +212,7 @@ class _Page(HTMLParser):
             self._pop()
         top = self.stack[-1]
         if top.tag == "style":
-            for selectors in _HIDING_RULE.findall(data):
-                for one in selectors.split(","):
-                    if (m := _SIMPLE.fullmatch(one.strip())) and m[0]:
-                        self.unseen.add(((m[1] or "*").lower(), m[2] or ""))
+            top.parts.append(data)
         elif top.tag == "details" and "open" not in top.attrs:
             return
         elif not top.hidden and not top.invisible:
@@ -249,6 +246,8 @@ class _Page(HTMLParser):
         one = self.stack.pop()
         self.open[one.tag] -= 1
         above, tag, parts = self.stack[-1], one.tag, one.parts
+        if tag == "style" and on_screen(one.attrs.get("media") or ""):
+            self.unseen |= hidden_names("".join(parts))
         if one.hidden:
             return
         if tag in _CELLS and (row := self._around({"tr"})):

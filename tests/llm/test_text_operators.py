@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from hirelake.llm import html_text, language_id, mixing, repeated_passages, sentence_pieces, simhash, token_store, warc
+from hirelake.llm import html_text, language_id, mixing, repeated_passages, sentence_pieces, simhash, style_rules, token_store, warc
 from hirelake.session import work_dir
 
 DOCS = "doc_id long, text string, source string, id string"
@@ -61,6 +61,10 @@ def rows():
     ("a<pre>  x\n   y</pre>b", "a\n\n  x\n   y\n\nb"),
     ("a</b></p><![odd]><td>b", "a\n\nb"),
     ("<table>x<b><td>a<tr><td><p>b<p>c</table>d", "x\na\nb\n\nc\n\nd"),
+    ("<style>@media print{.nav{display:none}} .x{display:none}</style><p class=nav>yes<p class=x>no", "yes"),
+    ("<style>@media only screen and (max-width: 600px) {.a{color:red} .b{display:none}}</style><p class=b>yes", "yes"),
+    ("<style>@media screen and (min-width:600px){.a{color:red}.b{display:none}}</style><p class=b>no<p>yes", "yes"),
+    ("<style media=print>p{display:none}</style><p>yes", "yes"),
     ("<head><title>no</title><p>Hello", "Hello"),
     ("<html><head> <meta charset=utf-8><script>no()</script>\n Hello <b>you</b>", "Hello you"),
     ("<head><basefont size=3><noscript><img>no</noscript><head><link><td>a</td><title>no</title>b", "ab"),
@@ -69,6 +73,16 @@ def test_page_is_laid_out(html, text):
     assert html_text.render(html) == text
 
 
+@pytest.mark.parametrize("media, applies", [
+    ("", True), ("screen", True), ("print", False), ("not print", True), ("print, (min-width: 40em)", True),
+    ("not screen and (color)", False), ("(400px <= width <= 700px)", False), ("(width >= 600px)", True),
+    ("screen and not (hover)", False), ("(not (hover)) or (orientation: landscape)", True),
+    ("(prefers-color-scheme: dark)", False), ("(-webkit-min-device-pixel-ratio: 2)", False), ("(unheard-of: 1)", False),
+])
+def test_media_conditions(media, applies):
+    assert style_rules.on_screen(media) == applies
+
+
 def test_deep_pages_and_other_columns(spark):
     deep = "<div><ul><li>" * 3000 + "end"
     pages = spark.createDataFrame([(1, deep, "old"), (2, None, "old"), (2, "<p>b", None)], "page_id int, html string, text string")
