@@ -22,7 +22,21 @@ from pyspark.sql import functions as F
 from hirelake.llm.style_rules import hidden_names, on_screen
 
 VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas svg math".split())
+UNSEEN = set("head script style template noscript title datalist object iframe audio video canvas".split())
+# Not shown inside drawings and formulas. Drawings show text in some elements only.
+UNSEEN_IN = {
+    "svg": set("clippath defs desc filter marker mask metadata pattern symbol".split()),
+    "math": set("annotation annotation-xml mphantom".split()),
+}
+_LABELS = {"text", "foreignobject"}
+# Of these only the first child is shown.
+_CHOICES = {"switch", "maction"}
+# Start tags that end an open drawing or formula, unless they stand in an element that may hold HTML.
+NOT_DRAWN = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+_HOLD_HTML = set("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
 # What can stand in a head; anything else ends it.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks apart from their surroundings by one line break, and by a blank line.
@@ -166,10 +180,15 @@ class _Page(HTMLParser):
 
     def _seen(self, tag: str, attrs: dict, above: _Element) -> tuple[bool, bool]:
         """Whether an element is left out with all it holds, and whether its own text is invisible."""
-        style = re.sub(r"\s", "", attrs.get("style") or "").lower()
+        style = attrs.get("style") or ""
+        if self.open["svg"]:
+            style += "".join(f";{name}:{attrs[name]}" for name in ("display", "visibility") if attrs.get(name))
+        style = re.sub(r"\s", "", style).lower()
         names = {"", *("." + c for c in (attrs.get("class") or "").split()), "#" + (attrs.get("id") or "")}
         hidden = (
             above.hidden or tag in UNSEEN or "hidden" in attrs or "display:none" in style
+            or any(self.open[kind] and tag in unseen for kind, unseen in UNSEEN_IN.items())
+            or above.tag in _CHOICES and above.number > 1
             or tag == "dialog" and "open" not in attrs
             or above.tag == "details" and "open" not in above.attrs and tag != "summary"
             or any((t, n) in self.unseen for t in (tag, "*") for n in names)
@@ -181,6 +200,8 @@ class _Page(HTMLParser):
         attrs = dict(attributes)
         if self.stack[-1].tag == "head" and tag not in IN_HEAD:
             self._pop()
+        if tag in NOT_DRAWN and (self.open["svg"] or self.open["math"]):
+            self._close({"svg", "math"}, _HOLD_HTML)
         if tag in LINES or tag in SPACED:
             self._close({"p"}, {"table", "td", "th", "caption", "button", "object"})
         if tag in _CELLS | _ROWS | {"tr", "caption"} and not self.open["table"]:
@@ -191,6 +212,8 @@ class _Page(HTMLParser):
             self.handle_starttag("tr", [])
         above = self.stack[-1]
         hidden, invisible = self._seen(tag, attrs, above)
+        if above.tag in _CHOICES:
+            above.number += 1
         if tag == "br" and not hidden:
             above.parts.append(_Fixed("\n"))
         elif tag == "hr" and not hidden:
@@ -215,6 +238,8 @@ class _Page(HTMLParser):
             top.parts.append(data)
         elif top.tag == "details" and "open" not in top.attrs:
             return
+        elif self.open["svg"] and not any(self.open[t] for t in _LABELS):
+            return
         elif not top.hidden and not top.invisible:
             top.parts.append(_Fixed(data) if self.open["pre"] or self.open["textarea"] else data)
 
@@ -242,6 +267,12 @@ class _Page(HTMLParser):
                 break
         return None
 
+    def _own_line(self, one: _Element) -> bool:
+        """Whether a part of a drawing or formula stands apart: a label, a line of one, a row, a displayed formula."""
+        if self.open["svg"] and (one.tag == "text" or one.tag == "tspan" and "x" in one.attrs):
+            return True
+        return one.tag == "mtr" or one.tag == "math" and one.attrs.get("display") == "block"
+
     def _pop(self) -> None:
         one = self.stack.pop()
         self.open[one.tag] -= 1
@@ -269,7 +300,9 @@ class _Page(HTMLParser):
             parts = [_Indent(len(marker)), _Marker(marker), *parts, _Indent(-len(marker))]
         elif tag in ("dd", "blockquote"):
             parts = [_Indent(2), *parts, _Indent(-2)]
-        gap = 2 if tag in SPACED else 1 if tag in LINES else 0
+        elif tag == "mtd":
+            parts.append(" ")
+        gap = 2 if tag in SPACED else 1 if tag in LINES or self._own_line(one) else 0
         if tag in ("ul", "ol", "menu") and self.open["li"]:
             gap = 1
         _append(above, parts, gap)

@@ -61,6 +61,11 @@ def rows():
     ("a<pre>  x\n   y</pre>b", "a\n\n  x\n   y\n\nb"),
     ("a</b></p><![odd]><td>b", "a\n\nb"),
     ("<table>x<b><td>a<tr><td><p>b<p>c</table>d", "x\na\nb\n\nc\n\nd"),
+    ("so <math><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn><annotation>no</annotation></math> holds", "so x2=4 holds"),
+    ("<math display=block><mtable><mtr><mtd>1</mtd><mtd>2</mtd></mtr><mtr><mtd>3</mtd></mtr></mtable></math>", "1 2\n3"),
+    ("a<svg><title>no</title><desc>no</desc><defs><text>no</text></defs>no<path d='M0'/><text>North</text><text>South</text></svg>b", "a\nNorth\nSouth\nb"),
+    ("<svg><switch><foreignObject><div>yes</div></foreignObject><text>no</text></switch><g display=none><text>no</text></g></svg>", "yes"),
+    ("<svg><path d='M0'><p>yes", "yes"),
     ("<style>@media print{.nav{display:none}} .x{display:none}</style><p class=nav>yes<p class=x>no", "yes"),
     ("<style>@media only screen and (max-width: 600px) {.a{color:red} .b{display:none}}</style><p class=b>yes", "yes"),
     ("<style>@media screen and (min-width:600px){.a{color:red}.b{display:none}}</style><p class=b>no<p>yes", "yes"),
