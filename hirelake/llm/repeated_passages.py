@@ -44,7 +44,6 @@ _SLICE = 4 << 20
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 # Odd multipliers of the rolling hashes.
 _GRAM, _ROLL = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-_POSITION = np.uint64((1 << 24) - 1)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -58,6 +57,19 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
 
 
+def smallest_in_windows(values: np.ndarray, span: int) -> np.ndarray:
+    """For each window of ``span`` values the position of its smallest, the leftmost of equal ones."""
+    at = np.arange(len(values))
+    width = 1
+    while width < span:
+        step = min(width, span - width)
+        right = values[step:] < values[:-step]
+        at = np.where(right, at[step:], at[:-step])
+        values = np.where(right, values[step:], values[:-step])
+        width += step
+    return at
+
+
 def stretches(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     """The stretches of some documents as arrays (document, prefix hash, hash
     of all words, first suffix, number of suffixes)."""
@@ -73,19 +85,12 @@ def stretches(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     for j, power in enumerate(_powers(_GRAM, PREFIX - 1)):
         grams += hashes[j : n - PREFIX + 1 + j] * power
     grams = _mixed(grams)
-    # The smallest gram of each window; the low bits hold its position, so the
-    # leftmost wins a tie.
-    least = (grams & ~_POSITION) | np.arange(len(grams), dtype=np.uint64)
-    width = 1
-    while width < span:
-        step = min(width, span - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
+    least = smallest_in_windows(grams, span)
     document = np.repeat(np.arange(len(texts)), lengths)[: len(least)]
     inside = np.flatnonzero(np.arange(len(least)) + window <= ends[document])
     if not len(inside):
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    anchor = (least[inside] & _POSITION).astype(np.int64)
+    anchor = least[inside]
     first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
     count = np.diff(np.r_[first, len(inside)])
     start = inside[first]

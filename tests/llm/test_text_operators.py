@@ -188,6 +188,14 @@ def test_repeated_passages_go(spark, rows, window, group_size):
     assert len(untouched) >= 40 and all(r.text is not None or r.n_words == 0 for r in found)
 
 
+def test_smallest_of_each_window_at_any_position():
+    values = np.random.default_rng(0).integers(0, 50, (1 << 24) + 500).astype(np.uint64)
+    found = repeated_passages.smallest_in_windows(values, 28)
+    assert len(found) == len(values) - 27
+    for i in [*range(100), *range((1 << 24) - 60, len(found))]:
+        assert found[i] == i + np.argmin(values[i : i + 28])
+
+
 def test_no_passage_in_an_empty_table(spark):
     assert repeated_passages.remove_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
 
