@@ -101,7 +101,6 @@ def _tokenizer(definition: str) -> WordCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
 
     def encode(words: list[str]) -> Iterator[bytes]:
         for low in range(0, len(words), 50_000):
@@ -117,7 +116,8 @@ def write_tokens(
     """Encode every whole text, append ``end_id`` to each and write the ids in
     ascending order of ``id_col`` to files in ``folder``/tokens.
 
-    The tokenizer is a byte-level BPE of the tokenizers library. Returns the index
+    The tokenizer is a byte-level BPE of the tokenizers library, used as it is: a
+    special token's name in a text becomes that token's id. Returns the index
     table written to ``folder``/index: one row (id, file, first, n_tokens) for each
     document, in which ``first`` is the position in the file. NULL texts count as
     empty, NULL ids come first, repeated rows are written repeatedly. A failed

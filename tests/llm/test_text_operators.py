@@ -310,19 +310,20 @@ def test_token_files_round_trip(spark, rows, monkeypatch):
     from tokenizers import Tokenizer
 
     path = model_file("byte_bpe_50k.json")
-    docs = spark.createDataFrame([*rows, (800, "<|endoftext|> a  b ", None, None)], DOCS)
+    special = ["<|endoftext|> a  b ", "a <|endoftext|> b", "a<|endoftext|>b  <|endoftext|>"]
+    docs = spark.createDataFrame([*rows, *((800 + i, t, None, None) for i, t in enumerate(special))], DOCS)
     index = token_store.write_tokens(docs, work_dir(spark, "tokens"), path, end_id=2)
     found = token_store.read_tokens(index).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = [r[1] for r in rows] + ["<|endoftext|> a  b "]
+    texts = [r[1] for r in rows] + special
     ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for t in texts]
-    assert Counter((r.doc_id, zlib.crc32(r.ids)) for r in found) == Counter(zip([r[0] for r in rows] + [800], map(zlib.crc32, ids)))
+    assert Counter((r.doc_id, zlib.crc32(r.ids)) for r in found) == Counter(zip([r[0] for r in rows] + [800, 801, 802], map(zlib.crc32, ids)))
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist().count(50256) for r in found if (r.doc_id or 0) >= 800} == {800: 1, 801: 1, 802: 2}
     at = 0
     for row in sorted(found, key=lambda r: r.start):
         assert row.start == at
         at += len(row.ids) // 4
-    assert [r.doc_id for r in sorted(found, key=lambda r: r.start) if r.doc_id is not None] == sorted(r[0] for r in [*rows, (800,)] if r[0] is not None)
+    assert [r.doc_id for r in sorted(found, key=lambda r: r.start) if r.doc_id is not None] == sorted(r[0] for r in [*rows, (800,), (801,), (802,)] if r[0] is not None)
     empty = token_store.write_tokens(docs.limit(0), work_dir(spark, "tokens"), path, end_id=2)
     assert token_store.read_tokens(empty).count() == 0
 
