@@ -13,8 +13,6 @@ vectors, so no list of candidate pairs ever exists.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -26,8 +24,10 @@ from hirelake.session import ensure_checkpoint_dir
 TABLES = 4
 # Buckets a query looks into per table, of two for each dimension.
 PROBES = 32
-# Vectors, and queries, that are compared in one piece at most.
-BLOCK = 50_000
+# Components of vectors, and of queries, that are compared in one piece: those of
+# 50,000 vectors of length 64.
+BLOCK = 3_200_000
+PLACE = ["size", "bucket", "block", "query_block"]
 
 
 def rotate(vectors: np.ndarray, table: int, rounds: int = 3) -> np.ndarray:
@@ -61,29 +61,49 @@ def _usable(vector: str) -> str:
     )
 
 
-def _bucketed(vectors: DataFrame, tables: int, probes: int | None, blocks: int) -> DataFrame:
-    """Rows (size, table, bucket, block, key, vector), one for each bucket the
-    vector lies in, or for each that it looks into."""
+def _bucketed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
+    """Rows (key, vector, size, bucket), one for each of the ``probes`` buckets
+    nearest to the vector in each table."""
+
+    @F.pandas_udf("array<long>")
+    def buckets(vectors: pd.Series) -> pd.Series:
+        found = np.empty(len(vectors), object)
+        sizes = vectors.map(len).to_numpy()
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            matrix = np.stack(vectors.to_numpy()[rows]).astype(np.float64)
+            # The table's number stands above that of the axis.
+            axes = np.concatenate([nearest_axes(matrix, t, probes) | t << 32 for t in range(tables)], 1)
+            for row, own in zip(rows, axes):
+                found[row] = own
+        return pd.Series(found)
+
+    rows = vectors.select("key", F.col("vector").cast("array<double>"))
+    return rows.select("key", "vector", F.size("vector").alias("size"), F.explode(buckets("vector")).alias("bucket"))
+
+
+def _large(bucketed: DataFrame, name: str) -> DataFrame:
+    """(size, bucket, number of blocks) of the buckets that need more than one."""
+    blocks = F.expr(f"1 + count(*) * size div {BLOCK}").alias(name)
+    return bucketed.groupBy("size", "bucket").agg(blocks).filter(F.col(name) > 1)
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes = batch["vector"].map(len)
-            for size, group in batch.groupby(sizes):
-                matrix = np.stack(group["vector"].to_numpy()).astype(np.float64)
-                for table in range(tables):
-                    axes = nearest_axes(matrix, table, probes or 1)
-                    rows = group.loc[group.index.repeat(axes.shape[1])]
-                    yield rows.assign(size=size, table=table, bucket=axes.ravel())[
-                        ["size", "table", "bucket", "key", "vector"]
-                    ]
 
-    schema = "size int, table int, bucket int, key long, vector array<double>"
-    out = vectors.select("key", F.col("vector").cast("array<double>")).mapInPandas(assign, schema)
-    return out.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"))
+def _placed(queries: DataFrame, vectors: DataFrame, tables: int, probes: int) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries with the PLACE where they are compared: each block of
+    a bucket's vectors meets each block of the bucket's queries."""
+    stored, asked = _bucketed(vectors, tables, 1), _bucketed(queries, tables, probes)
+    # However many rows there are, few buckets can hold more than a block.
+    large = _large(stored, "blocks").join(_large(asked, "query_blocks"), ["size", "bucket"], "full").checkpoint()
 
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        df = df.join(F.broadcast(large), ["size", "bucket"], "left").fillna(1, ["blocks", "query_blocks"])
+        df = df.withColumn(own, F.pmod(F.xxhash64("key"), F.col(own + "s")))
+        df = df.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other + "s") - 1)))
+        # New columns, as both sides may come from the same table.
+        columns = [*PLACE, "key", "vector"]
+        return df.select(*columns).toDF(*columns)
 
-def _copied(df: DataFrame, column: str, copies: int) -> DataFrame:
-    return df.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return dealt(stored, "block", "query_block"), dealt(asked, "query_block", "block")
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:
@@ -91,12 +111,9 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
     return found.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") <= F.lit(count))
 
 
-def _search(queries: DataFrame, vectors: DataFrame, count: int, tables: int, probes: int, blocks: tuple[int, int]) -> DataFrame:
+def _search(queries: DataFrame, vectors: DataFrame, count: int, tables: int, probes: int) -> DataFrame:
     """(query, key, score): the best distinct vectors found for each query."""
-    # Each block of a bucket's vectors meets each block of the bucket's queries.
-    stored = _copied(_bucketed(vectors, tables, None, blocks[0]), "query_block", blocks[1])
-    asked = _bucketed(queries, tables, probes, blocks[1]).withColumnRenamed("block", "query_block")
-    asked = _copied(asked, "block", blocks[0])
+    stored, asked = _placed(queries, vectors, tables, probes)
 
     def compare(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(stored) or not len(asked):
@@ -120,8 +137,7 @@ def _search(queries: DataFrame, vectors: DataFrame, count: int, tables: int, pro
             )
         return pd.concat(out)
 
-    place = ["size", "table", "bucket", "block", "query_block"]
-    found = stored.groupBy(*place).cogroup(asked.groupBy(*place)).applyInPandas(compare, "query long, key long, score double")
+    found = stored.groupBy(*PLACE).cogroup(asked.groupBy(*PLACE)).applyInPandas(compare, "query long, key long, score double")
     return _ranked(found.groupBy("query", "key").agg(F.max("score").alias("score")), count).drop("_rank")
 
 
@@ -151,16 +167,10 @@ def nearest_vectors(
     if stored.groupBy("key").count().filter("count > 1").limit(1).count():
         stored = stored.withColumn("key", F.xxhash64("key", "vector")).checkpoint()
     asked = stored.select("key", "vector").join(rows.select("vector").distinct(), "vector", "left_semi").checkpoint()
-    n, m = stored.count(), asked.count()
-    if not n or not m:
-        blocks = (1, 1)
-    else:
-        dimensions = 2 * stored.select(F.size("vector")).head()[0]
-        blocks = (1 + n // (dimensions * BLOCK), 1 + m * probes // (dimensions * BLOCK))
-    found = _search(asked, stored, k + 1, tables, probes, blocks).checkpoint()
+    found = _search(asked, stored, k + 1, tables, probes).checkpoint()
     short = asked.join(found.groupBy("query").count().filter(F.col("count") > k), F.col("key") == F.col("query"), "left_anti")
     if not short.isEmpty():
-        every = _search(short, stored, k + 1, 1, 1 << 30, blocks)
+        every = _search(short, stored, k + 1, 1, 1 << 30)
         found = found.join(short, F.col("query") == short["key"], "left_anti").unionByName(every)
 
     named = found.join(stored.select("key", "ids"), "key").select("query", F.explode("ids").alias("found"), "score")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.llm import vector_search
 from hirelake.llm.code_search import nearest_codes, sign_code
 from hirelake.llm.components import connected_components
 from hirelake.llm.vector_search import nearest_vectors
@@ -71,6 +72,19 @@ def test_nearest_vectors(spark, vectors):
     assert [(r.query_id, r.vec_id) for r in found if r.query_id >= 2000] == [(2010, 2020), (2020, 2010)]
 
 
+def test_a_crowded_bucket_is_compared_in_small_pieces(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 8 * 50)
+    matrix = np.random.default_rng(6).normal(size=(600, 8)) * 0.02 + np.arange(1, 9)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "key long, vector array<double>")
+    for side in vector_search._placed(rows.filter("key < 200"), rows, 2, 3):
+        assert side.groupBy(*vector_search.PLACE).count().agg(F.max("count")).head()[0] < 100
+    found = nearest_vectors(rows, F.col("key") < 200, k=3, id_col="key", vector_col="vector").collect()
+    unit = matrix / np.linalg.norm(matrix, axis=1)[:, None]
+    scores = unit @ unit.T - 2 * np.eye(600)
+    best = {(q, i) for q in range(200) for i in np.argsort(-scores[q])[:3].tolist()}
+    assert len(found) == 600 and len(best & {(r.query_id, r.key) for r in found}) >= 540
+
+
 def test_few_vectors_are_all_found(spark, vectors):
     few = spark.createDataFrame(vectors[:4], VECTORS)
     assert nearest_vectors(few, F.col("vec_id") == 0).count() == 3
