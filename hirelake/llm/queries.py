@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import code_search, html_text, language_id, mixing, repeated_passages, sentence_pieces
-from hirelake.llm import simhash, token_store, vector_search, warc
+from hirelake.llm import code_search, hard_negatives, html_text, language_id, mixing, periodic_runs, repeated_passages
+from hirelake.llm import sentence_pieces, simhash, token_store, toxicity, vector_search, warc
 from hirelake.llm.common import BLANKS, read_table
 from hirelake.session import work_dir
 
@@ -96,3 +96,32 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     index = token_store.write_tokens(docs, work_dir(spark, "tokens"), tokenizer_file(BYTE_TOKENIZER), END_ID)
     found = token_store.read_tokens(index)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """The 3 hardest negatives for each of the 5 best positives of every vec_id
+    divisible by 50."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one (the first
+    of equals), and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select("doc_id", "found.runs", "found.collapsed")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the documents, picked by their id,
+    teach the classifier nothing, so that its accuracy can be measured on them."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
