@@ -53,6 +53,12 @@ def gram_buckets(text: str | None) -> Iterator[np.ndarray]:
                 yield (mixed * np.uint32(0x85EBCA77)) >> np.uint32(32 - BUCKET_BITS)
 
 
+def marked(buckets: np.ndarray) -> np.ndarray:
+    known = np.zeros(1 << BUCKET_BITS, bool)
+    known[buckets] = True
+    return known
+
+
 def held(text: str | None, known: np.ndarray) -> np.ndarray:
     """Which of the buckets marked in ``known`` a text holds, each once."""
     return np.unique(np.concatenate([np.zeros(0, np.uint32), *(b[known[b]] for b in gram_buckets(text))]))
@@ -60,8 +66,9 @@ def held(text: str | None, known: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Weight of each bucket, and what a text without n-grams amounts to."""
+    """Weights of the telling buckets, and what a text without any amounts to."""
 
+    buckets: np.ndarray
     weights: np.ndarray
     intercept: float
 
@@ -69,14 +76,12 @@ class ToxicityModel:
         """Probability that a text is toxic, from 0 to 1. Texts are read whole; a
         NULL or empty text is as likely toxic as the labelled texts without any
         telling n-gram."""
-        buckets = np.flatnonzero(self.weights)
-        values, intercept = self.weights[buckets], self.intercept
+        buckets, own, intercept = self.buckets, self.weights, self.intercept
 
         @F.pandas_udf("double")
         def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            weights = np.zeros(1 << BUCKET_BITS)
-            weights[buckets] = values
-            known = weights != 0
+            weights, known = np.zeros(1 << BUCKET_BITS), marked(buckets)
+            weights[buckets] = own
             for batch in batches:
                 sums = np.array([weights[held(t, known)].sum() for t in batch], np.float64) + intercept
                 yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -500, 500))))
@@ -96,9 +101,10 @@ def _sampled(labels: DataFrame, totals: dict[int, int], sample: int) -> DataFram
     return labels.filter(picked).withColumn("weight", by_class(lambda n: max(1.0, n / sample)))
 
 
-def log_count_ratios(rows: DataFrame) -> np.ndarray:
-    """For each bucket the logarithm of its share among toxic texts over that among
-    others, or 0 where that could be chance. ``rows`` have the columns label and text."""
+def log_count_ratios(rows: DataFrame) -> DataFrame:
+    """(bucket, ratio) of the buckets that tell the classes apart: the logarithm of a
+    bucket's share among toxic texts over that among others, where it could hardly be
+    chance. ``rows`` have the columns label and text."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
@@ -109,13 +115,13 @@ def log_count_ratios(rows: DataFrame) -> np.ndarray:
         found = np.flatnonzero(texts.any(0))
         yield pd.DataFrame({"bucket": found, "others": texts[0, found], "toxic": texts[1, found]})
 
-    counts = rows.mapInPandas(count, "bucket int, others long, toxic long").groupBy("bucket")
-    found = counts.agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic")).toPandas()
-    texts = np.full((2, 1 << BUCKET_BITS), SMOOTHING)
-    texts[:, found["bucket"]] += found[["others", "toxic"]].to_numpy().T
-    shares = texts / texts.sum(1, keepdims=True)
-    ratios = np.log(shares[1] / shares[0])
-    return np.where(np.abs(ratios) >= CERTAINTY * np.sqrt((1 / texts).sum(0)), ratios, 0)
+    counts = rows.select("label", "text").mapInPandas(count, "bucket int, others long, toxic long").groupBy("bucket")
+    counts = stored(counts.agg(*((F.sum(c) + SMOOTHING).alias(c) for c in ("others", "toxic"))), "counts")
+    totals = counts.agg(F.count("*"), F.sum("toxic"), F.sum("others")).head()
+    # Buckets that no text holds have the smoothing only.
+    all_toxic, all_others = ((x or 0) + SMOOTHING * ((1 << BUCKET_BITS) - totals[0]) for x in totals[1:])
+    found = counts.withColumn("ratio", F.log(F.col("toxic") / all_toxic) - F.log(F.col("others") / all_others))
+    return found.filter(F.abs("ratio") >= CERTAINTY * F.sqrt(1 / F.col("toxic") + 1 / F.col("others"))).select("bucket", "ratio")
 
 
 def fit(
@@ -138,19 +144,18 @@ def fit(
     rows = texts.join(F.broadcast(_sampled(labels, totals, sample)), "id").select("label", "weight", "text")
     # The sample is bounded, so a few parts do, and each holds counts of its own.
     rows = stored(rows.withColumn("copy", F.xxhash64("text")).dropDuplicates(["label", "copy"]).repartition(PARTS, "copy"), "sample")
-    ratios = log_count_ratios(rows)
-    telling = np.flatnonzero(ratios)
-    if not len(telling):
-        return ToxicityModel(ratios, float(np.log((totals[1] + 1) / (totals[0] + 1))))
+    found = log_count_ratios(rows).orderBy("bucket").toPandas()  # one row a bucket at most
+    buckets, ratios = found["bucket"].to_numpy(), found["ratio"].to_numpy()
+    if not len(buckets):
+        return ToxicityModel(buckets, ratios, float(np.log((totals[1] + 1) / (totals[0] + 1))))
 
     @F.udf(VectorUDT())
     def features(text):
-        own = held(text, ratios != 0)
-        return SparseVector(len(telling), np.searchsorted(telling, own), ratios[own])
+        own = np.searchsorted(buckets, held(text, marked(buckets)))
+        return SparseVector(len(buckets), own, ratios[own])
 
     regression = LogisticRegression(
         featuresCol="features", weightCol="weight", regParam=REGULARIZATION, standardization=False, maxIter=ITERATIONS
     )
     found = regression.fit(stored(rows.select("label", "weight", features("text").alias("features")), "features"))
-    ratios[telling] *= found.coefficients.toArray()
-    return ToxicityModel(ratios, found.intercept)
+    return ToxicityModel(buckets, ratios * found.coefficients.toArray(), found.intercept)
