@@ -78,6 +78,16 @@ def to_usd(amount: Column | str, currency: Column | str, rule: UsdRule) -> Colum
     return expr
 
 
+def usd_sql(amount: str, currency: str, rule: UsdRule) -> str:
+    """``to_usd`` as SQL text, for rules without rounding."""
+    euros = f"{amount} * {rule.eur_factor}" if rule.eur_factor is not None else "NULL"
+    others = f" ELSE {amount}" if rule.others_pass else ""
+    return (
+        f"CASE {currency} WHEN 'UZS' THEN {amount} * {_reciprocal(rule.som_per_usd):f} "
+        f"WHEN 'USD' THEN {amount} WHEN 'EUR' THEN {euros}{others} END"
+    )
+
+
 def to_usd_double(amount: Column | str, currency: Column | str, rule: UsdRule) -> Column:
     """``to_usd`` as a double, for averages and view columns."""
     return to_usd(amount, currency, rule).cast("double")

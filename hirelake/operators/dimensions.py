@@ -8,6 +8,8 @@ and every code point count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,14 @@ def dim_locations(staged: DataFrame) -> DataFrame:
     return with_dense_ids(firsts, ["_k"]).select("id", "country", "city")
 
 
-def skill_mentions(staged: DataFrame) -> DataFrame:
+def skill_mentions(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every key_skills entry of the first copies: (h_id, first_seq, pos,
-    raw_name, name) with ``name`` normalized; entries are not filtered."""
+    raw_name, name) with ``name`` normalized, and the columns to ``keep``;
+    entries are not filtered."""
     return staged.select(
-        "h_id", "first_seq", F.posexplode("key_skills").alias("pos", "s")
+        *keep, "h_id", "first_seq", F.posexplode("key_skills").alias("pos", "s")
     ).select(
+        *keep,
         "h_id",
         "first_seq",
         "pos",

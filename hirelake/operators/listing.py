@@ -31,10 +31,10 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def walked_pages(pages: DataFrame) -> DataFrame:
+def walked_pages(pages: DataFrame, page_cap: int | None = None) -> DataFrame:
     """Pages the collector walked: page 0 up to, not including, the first
     absent, failed or empty page, and at most the page count reported on
-    page 0 (1 when it is NULL). Adds the run's search text of page 0."""
+    page 0 (1 when it is NULL) or ``page_cap``. Adds the run's search text of page 0."""
     p = distinct_pages(pages).filter(F.col("page") >= 0)
     good = F.col("items").isNotNull() & (F.size("items") > 0)
 
@@ -62,6 +62,7 @@ def walked_pages(pages: DataFrame) -> DataFrame:
                 F.greatest(F.col("total"), F.lit(1)),
                 F.col("first_gap"),
                 F.col("first_bad"),
+                F.lit(page_cap),  # NULL, and so ignored, without a cap
             ).alias("stop_page"),
         )
     )
@@ -69,12 +70,12 @@ def walked_pages(pages: DataFrame) -> DataFrame:
     return p.join(runs, "run_id").filter(F.col("page") < F.col("stop_page"))
 
 
-def listed_ids(pages: DataFrame) -> DataFrame:
-    """One row per distinct (run_id, id) a run listed, at its first listing.
+def listed_ids(pages: DataFrame, page_cap: int | None = None) -> DataFrame:
+    """One row per distinct (run_id, id) a run listed, at its first listing. At most ``page_cap`` pages of each run are read, if given.
 
     Columns: run_id, id, search, page, pos (0-based position on the page).
     """
-    walked = walked_pages(pages)
+    walked = walked_pages(pages, page_cap)
     items = walked.select(
         "run_id", "run_search", "page", F.posexplode("items").alias("pos", "item")
     ).select("run_id", "run_search", "page", "pos", F.col("item.id").alias("id"))

@@ -38,7 +38,9 @@ class Tables(Mapping):
 class Collection:
     """Stored tables derived from landed search pages and posting documents."""
 
-    def __init__(self, docs: DataFrame, pages: DataFrame, materialize: bool = True):
+    def __init__(self, docs: DataFrame, pages: DataFrame, materialize: bool = True, page_cap: int | None = None):
+        """``page_cap`` limits the result pages read of each run, for a trial."""
+        self.page_cap = page_cap
         self.docs = docs
         self.pages = pages
         self.materialize = materialize
@@ -54,7 +56,7 @@ class Collection:
 
     @cached_property
     def listed(self) -> DataFrame:
-        return listing.listed_ids(self.pages)
+        return listing.listed_ids(self.pages, self.page_cap)
 
     @cached_property
     def details(self) -> DataFrame:

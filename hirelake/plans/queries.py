@@ -8,6 +8,8 @@ it needs from those tables, so its work grows with them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,8 +152,10 @@ def vw_location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the six views and report their row counts."""
-    return views.publish_views(spark, _collection(spark, data_dir).stored_tables())
+    """Publish the six views over the saved stored tables and report their row counts."""
+    catalog = etl.publish_tables(spark, _collection(spark, data_dir).stored_tables(), work_dir(spark, "views"))
+    counts = [catalog.read(name).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count")) for name in catalog.names("view")]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def currency_presets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,22 +434,40 @@ def notebook_run(
     return etl.run_curation(curation, target or work_dir(spark, "curation"))
 
 
+def _two_collections(spark: SparkSession, data_dir: str) -> list[tuple[Collection, int]]:
+    """The earlier and the later half of the landed runs, each with its last run."""
+    landed = LandedData(spark, data_dir)
+    runs = sorted(r[0] for r in landed.posting_docs.select("run_id").distinct().collect())
+    middle, last = (runs[(len(runs) - 1) // 2], runs[-1]) if runs else (0, 0)
+    halves = [(F.col("run_id") <= middle, middle), (F.col("run_id") > middle, last)]
+    return [(Collection(landed.posting_docs.filter(part), landed.search_pages.filter(part)), run) for part, run in halves]
+
+
 def collection_cycle(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the recurring job twice on one store in ``target`` (a fresh folder by
     default): for the earlier half of the landed runs, then for the later half.
     Rows of every saved table after each."""
-    landed = LandedData(spark, data_dir)
     folder = target or work_dir(spark, "cycle")
-    runs = sorted(r[0] for r in landed.posting_docs.select("run_id").distinct().collect())
-    middle, last = (runs[(len(runs) - 1) // 2], runs[-1]) if runs else (0, 0)
     counts = []
-    for number, (part, load_run) in enumerate([(F.col("run_id") <= middle, middle), (F.col("run_id") > middle, last)], 1):
-        collection = Collection(landed.posting_docs.filter(part), landed.search_pages.filter(part))
-        saved = etl.run_cycle(collection, landed.lookups(), folder, load_run)
+    for number, (collection, load_run) in enumerate(_two_collections(spark, data_dir), 1):
+        saved = etl.run_cycle(collection, LandedData(spark, data_dir).lookups(), folder, load_run)
         counts.append(saved.select(F.lit(number).alias("collection"), "table_name", "row_count"))
     return counts[0].unionByName(counts[1])
 
 
+def dashboard_delivery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the earlier and then the later half of the landed runs into one store in
+    ``target`` (a fresh folder by default), whose views are published with the first
+    half only. After each, the rows of every table, view and CSV export, as anyone
+    finds them who is given the folder."""
+    folder = target or work_dir(spark, "dashboard")
+    counts = []
+    for number, (collection, load_run) in enumerate(_two_collections(spark, data_dir), 1):
+        etl.extend_store(collection, folder, load_run, publish=number == 1)
+        counts.append(etl.delivered(spark, folder).select(F.lit(number).alias("collection"), "kind", "name", "row_count"))
+    return counts[0].unionByName(counts[1])
+
+
 def csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the five stored tables as CSV to ``target`` and check the round
     trip. An earlier export there is replaced; by default it is one folder for

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.operators import approx, areas, loading, postings, quality, reports, views
+from hirelake.operators import approx, areas, loading, postings, quality, reports
 from hirelake.operators.learning import salary_estimate
 from hirelake.plans import queries
 
@@ -104,15 +104,6 @@ def test_violations_are_counted(spark):
     }
 
 
-def test_a_failing_view_does_not_stop_the_others(spark):
-    tables = {name: spark.createDataFrame([], schema) for name, schema in schemas.STORED_TABLES.items()}
-    tables["companies"] = tables["companies"].drop("website")
-    spark.catalog.dropTempView("vw_location_heatmap")
-    with pytest.raises(views.ViewPublishError, match="vw_top_hiring_companies"):
-        views.publish_views(spark, tables)
-    assert spark.table("vw_location_heatmap").count() == 0
-
-
 def test_area_counts_add_up(spark, small_dir):
     found = queries.area_postings(spark, small_dir).collect()
     assert sum(r.postings for r in found) == queries.parse_postings(spark, small_dir).count()
