@@ -131,14 +131,16 @@ def skill_type_table(lookups: Lookups) -> DataFrame:
     return ranked.select("name", F.col("m.t").alias("skill_type"))
 
 
+def typed_skills(merged: DataFrame, lookups: Lookups) -> DataFrame:
+    """Merged skills with their name after the second translation pass and its type."""
+    named = translate(merged, "name", lookups.dictionary("skill_pass2"))
+    typed = named.join(skill_type_table(lookups), "name", "left")
+    return typed.fillna(DEFAULT_SKILL_TYPE, ["skill_type"])
+
+
 def curate_skills(clean_links: DataFrame, merge: DataFrame, lookups: Lookups) -> DataFrame:
     """(id, name, skill_type): canonical skills in use, translated a second
     time and typed. Two ids may share a name again; both stay."""
     in_use = clean_links.select(F.col("skill_id").alias("id")).distinct()
     named = merge.filter(F.col("id") == F.col("canonical_id")).join(in_use, "id", "left_semi")
-    named = translate(named, "name1", lookups.dictionary("skill_pass2"), out_column="name")
-    types = skill_type_table(lookups)
-    typed = named.join(types, "name", "left")
-    return typed.select(
-        "id", "name", F.coalesce(F.col("skill_type"), F.lit(DEFAULT_SKILL_TYPE)).alias("skill_type")
-    )
+    return typed_skills(named.withColumnRenamed("name1", "name"), lookups).select("id", "name", "skill_type")

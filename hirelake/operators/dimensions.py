@@ -69,9 +69,11 @@ def dim_skills(staged: DataFrame) -> DataFrame:
     return with_dense_ids(firsts, [F.col("_k.first_seq"), F.col("_k.pos")]).select("id", "name")
 
 
-def posting_skill_names(staged: DataFrame) -> DataFrame:
-    """Distinct (h_id, name) pairs of normalized skill names."""
-    return usable_mentions(skill_mentions(staged)).select("h_id", "name").distinct()
+def posting_skill_names(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct (h_id, name) pairs of normalized skill names, with the posting's
+    columns to ``keep``. A posting is one row, so its repeats never leave it."""
+    names = F.array_distinct(F.transform("key_skills", lambda s: normalize_skill(s["name"])))
+    return usable_mentions(staged.select(*keep, "h_id", F.explode(names).alias("name")))
 
 
 def posting_skill_links(staged: DataFrame, skills: DataFrame) -> DataFrame:

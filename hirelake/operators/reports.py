@@ -2,9 +2,10 @@
 
 Rankings use ``orderBy(...).limit(k)``, which Spark runs as a distributed
 top-k (each task keeps k rows); only the k winners are numbered. Medians are
-exact (``median`` interpolates between the two middle values); the
-aggregation keeps a value-to-count map per group, so its memory follows the
-number of distinct amounts, not the number of postings.
+exact and interpolate between the two middle values. That of all postings is
+selected by ranges of amounts (``exact_medians``); those of single companies,
+skills and cities keep a value-to-count map per group. Skills are counted by their
+names, which are unique, so these reports need no ids.
 """
 
 from __future__ import annotations
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.ids import with_dense_ids
 from hirelake.functions.joins import join_dimension
+from hirelake.functions.lookup import translate
+from hirelake.functions.medians import exact_medians
 from hirelake.functions.text import has_russian_letter, name_key
+from hirelake.operators.dimensions import posting_skill_names
+from hirelake.sources.landed import Lookups
 
 
 def _count() -> F.Column:
@@ -99,12 +104,25 @@ def peak_day(daily: DataFrame) -> DataFrame:
     return daily.orderBy(F.desc("n"), F.asc("publish_date")).limit(1)
 
 
-def skill_type_demand(clean_links: DataFrame, clean_skills: DataFrame) -> DataFrame:
-    """Mentions per skill type. Links are counted per skill id first, so the
-    join sees one row per skill."""
-    per_skill = clean_links.groupBy("skill_id").agg(_count().alias("m"))
-    joined = per_skill.join(clean_skills.select(F.col("id").alias("skill_id"), "skill_type"), "skill_id")
-    return joined.groupBy("skill_type").agg(F.sum("m").alias("mentions"))
+def skill_demand(staged: DataFrame) -> DataFrame:
+    """Per skill name: postings asking for it and distinct companies. Counted by
+    name, which is as good as an id: normalized names are unique."""
+    names = posting_skill_names(staged, keep=["company"])
+    return names.groupBy(F.col("name").alias("skill_name")).agg(
+        _count().alias("vacancy_count"), F.count_distinct("company").alias("company_count")
+    )
+
+
+def relevant_skill_counts(staged: DataFrame, relevant: DataFrame, lookups: Lookups) -> DataFrame:
+    """(name, n): relevant postings per skill name after the first translation pass,
+    which gives synonyms one name."""
+    names = translate(posting_skill_names(staged), "name", lookups.dictionary("skill_pass1")).distinct()
+    return names.join(relevant.select("h_id"), "h_id", "left_semi").groupBy("name").agg(_count().alias("n"))
+
+
+def skill_type_demand(typed: DataFrame) -> DataFrame:
+    """Mentions per skill type, from (name, skill_type, n) of each skill."""
+    return typed.groupBy("skill_type").agg(F.sum("n").alias("mentions"))
 
 
 def salary_disclosure(clean: DataFrame) -> DataFrame:
@@ -124,12 +142,19 @@ def salary_disclosure(clean: DataFrame) -> DataFrame:
 
 def salary_summary(clean: DataFrame) -> DataFrame:
     """Median and extreme dollar bounds of postings that disclose a minimum."""
-    d = clean.filter(F.col("min_salary_usd").isNotNull())
-    return d.agg(
-        F.median("min_salary_usd").cast("double").alias("median_min"),
-        F.median("max_salary_usd").cast("double").alias("median_max"),
-        F.min("min_salary_usd").cast("double").alias("lowest_min"),
-        F.max("max_salary_usd").cast("double").alias("highest_max"),
+    bounds = clean.filter(F.col("min_salary_usd").isNotNull()).select(
+        F.explode(F.create_map(F.lit("min"), "min_salary_usd", F.lit("max"), "max_salary_usd")).alias("bound", "usd")
+    )
+
+    def of(bound: str, value: str) -> F.Column:
+        return F.when(F.col("bound") == bound, F.col(value))
+
+    extremes = bounds.groupBy("bound").agg(F.min("usd").cast("double").alias("lowest"), F.max("usd").cast("double").alias("highest"))
+    return extremes.join(exact_medians(bounds, "bound", "usd"), "bound", "left").agg(
+        F.max(of("min", "median")).alias("median_min"),
+        F.max(of("max", "median")).alias("median_max"),
+        F.max(of("min", "lowest")).alias("lowest_min"),
+        F.max(of("max", "highest")).alias("highest_max"),
     )
 
 
@@ -144,21 +169,15 @@ def headline_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
-def top_skills(links: DataFrame, skills: DataFrame, name_col: str, k: int, id_tiebreak: bool) -> DataFrame:
-    """(rank, name, n): the k skills with the most links. Links are counted
-    per skill id before the (one row per skill) join."""
-    per = links.groupBy("skill_id").agg(_count().alias("n"))
-    named = per.join(skills.select(F.col("id").alias("skill_id"), F.col(name_col).alias("name")), "skill_id")
-    order = [F.desc("n"), F.asc("name")] + ([F.asc("skill_id")] if id_tiebreak else [])
-    return ranked_top(named, k, order).select("rank", "name", "n")
+def top_skills(counts: DataFrame, k: int) -> DataFrame:
+    """(rank, name, n): the k skills with the most postings, from (name, n) of each."""
+    return ranked_top(counts, k, [F.desc("n"), F.asc("name")]).select("rank", "name", "n")
 
 
-def top_skills_by_type(clean_links: DataFrame, clean_skills: DataFrame, limits: dict[str, int]) -> DataFrame:
-    """(skill_type, rank, name, n) for each type in ``limits``: mentions per
-    (type, name), so two ids sharing a name count together."""
-    per = clean_links.groupBy("skill_id").agg(_count().alias("m"))
-    named = per.join(clean_skills.select(F.col("id").alias("skill_id"), "name", "skill_type"), "skill_id")
-    totals = named.groupBy("skill_type", "name").agg(F.sum("m").alias("n"))
+def top_skills_by_type(typed: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """(skill_type, rank, name, n) for each type in ``limits``, from (name,
+    skill_type, n) of each skill; skills that share a name by now count together."""
+    totals = typed.groupBy("skill_type", "name").agg(F.sum("n").alias("n"))
     out = None
     for skill_type, k in limits.items():
         part = ranked_top(totals.filter(F.col("skill_type") == skill_type), k, [F.desc("n"), F.asc("name")])
@@ -243,7 +262,8 @@ def time_on_board(clean: DataFrame, listed: DataFrame, pages: DataFrame) -> Data
     still open when last looked for, and counts only while it was observed.
     ``open_share`` is the product-limit estimate of postings open after so many
     days."""
-    days = pages.groupBy("run_id").agg(F.to_date(F.min("fetched_at")).alias("day"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.min("fetched_at")) / 86_400_000_000).cast("int"))
+    days = pages.groupBy("run_id").agg(day.alias("day"))  # in UTC, whatever the session's zone
     runs = listed.join(days, "run_id").select("search", "day", F.expr("try_cast(id as bigint)").alias("h_id"))
     last_look = runs.groupBy("search").agg(F.max("day").alias("last_look"))
     # One row per posting and search, then one per posting.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import currency
-from hirelake.operators import approx, areas, history, learning, listing, loading, postings, quality, reports, suggestions, views
+from hirelake.operators import approx, areas, curation, history, learning, listing, loading, postings, quality, reports, suggestions, views
 from hirelake.operators import dimensions as dims
 from hirelake.plans import etl
 from hirelake.plans.collection import Collection, Curation
@@ -132,7 +132,7 @@ def vw_vacancies_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vw_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _view(spark, data_dir, "vw_skill_demand")
+    return reports.skill_demand(_collection(spark, data_dir, shared=False).staged)
 
 
 def vw_salary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +250,17 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Notebook reports --------------------------------------------------------
 
+def _skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(name, n): relevant postings per merged skill."""
+    cur = _curation(spark, data_dir)
+    return reports.relevant_skill_counts(cur.collection.staged, cur.relevant, cur.lookups)
+
+
+def _typed_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(name, skill_type, n) of each clean skill."""
+    return curation.typed_skills(_skill_counts(spark, data_dir), LandedData(spark, data_dir).lookups())
+
+
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_share(_clean(spark, data_dir))
 
@@ -263,8 +274,7 @@ def peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_type_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _curation(spark, data_dir)
-    return reports.skill_type_demand(cur.links, cur.skills)
+    return reports.skill_type_demand(_typed_skill_counts(spark, data_dir))
 
 
 def salary_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,18 +290,16 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_skills_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _collection(spark, data_dir)
-    return reports.top_skills(c.links, c.skills, "name", 30, id_tiebreak=False)
+    demand = reports.skill_demand(_collection(spark, data_dir, shared=False).staged)
+    return reports.top_skills(demand.select(F.col("skill_name").alias("name"), F.col("vacancy_count").alias("n")), 30)
 
 
 def top_skills_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _curation(spark, data_dir)
-    return reports.top_skills(cur.links, cur.skill_merge, "name1", 15, id_tiebreak=True)
+    return reports.top_skills(_skill_counts(spark, data_dir), 15)
 
 
 def top_skills_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _curation(spark, data_dir)
-    return reports.top_skills_by_type(cur.links, cur.skills, {"Technical": 15, "Soft": 8})
+    return reports.top_skills_by_type(_typed_skill_counts(spark, data_dir), {"Technical": 15, "Soft": 8})
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from fixtures import golden_docs, golden_pages, lookups
+from hirelake.operators.curation import typed_skills
 from hirelake.operators import reports, views
 from hirelake.plans.collection import Collection, Curation
 
@@ -115,9 +116,11 @@ def test_clean_tables(curation):
 
 
 def test_reports(curation):
-    types = {r["skill_type"]: r["mentions"] for r in reports.skill_type_demand(curation.links, curation.skills).collect()}
+    counts = reports.relevant_skill_counts(curation.collection.staged, curation.relevant, curation.lookups)
+    typed = typed_skills(counts, curation.lookups)
+    types = {r["skill_type"]: r["mentions"] for r in reports.skill_type_demand(typed).collect()}
     assert types == {"Technical": 7, "Soft": 1, "Language": 1}
-    tech = reports.top_skills_by_type(curation.links, curation.skills, {"Technical": 15}).collect()
+    tech = reports.top_skills_by_type(typed, {"Technical": 15}).collect()
     assert [(r["name"], r["n"]) for r in tech] == [
         ("reporting", 2), ("sql", 2), ("data analysis", 1), ("etl-elt", 1), ("python", 1)
     ]
