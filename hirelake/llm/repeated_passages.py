@@ -40,7 +40,7 @@ from hirelake.llm.common import slices, stored
 
 PREFIX = 8
 # Text split into words at a time, in bytes.
-_SLICE = 4 << 20
+_SLICE = 1 << 20
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 # Odd multipliers of the rolling hashes.
 _GRAM, _ROLL = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93

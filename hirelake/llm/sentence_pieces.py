@@ -26,7 +26,9 @@ from sentencepiece import sentencepiece_model_pb2
 from hirelake.llm.common import slices
 from hirelake.llm.word_cache import WordCache
 
-_SLICE = 4 << 20
+_SLICE = 1 << 20
+# Pairs of pieces remembered by each worker, about 100 bytes each.
+_PAIRS = 600_000
 _SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
@@ -69,7 +71,7 @@ class PieceModel:
         for value, i in self.bytes.items():
             texts[i] = bytes([value])
         self.text = pa.array(texts, pa.binary())
-        self._apart: dict[tuple[str, str], bool] = {}
+        self._apart: dict[str, bool] = {}
         self._cached = WordCache(self.encode_words)
 
     def _merged(self, text: str) -> list[str]:
@@ -86,12 +88,13 @@ class PieceModel:
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if pair not in self._apart:
-            if len(self._apart) > 2_000_000:
+        pair = f"{left} {right}"  # no piece holds a space
+        known = self._apart.get(pair)
+        if known is None:
+            if len(self._apart) >= _PAIRS:
                 self._apart.clear()
-            self._apart[pair] = self._merged(left + right) == ([left, right] if left else [right])
-        return self._apart[pair]
+            known = self._apart[pair] = self._merged(left + right) == ([left, right] if left else [right])
+        return known
 
     def _step(self, word: str, end: int, forward: list[tuple[str, float]]) -> tuple[str, float]:
         """The last piece and total score of the best way to split word[:end]."""

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -105,7 +106,8 @@ def _tokenizer(definition: str) -> WordCache:
     def encode(words: list[str]) -> Iterator[bytes]:
         for low in range(0, len(words), 50_000):
             for e in tokenizer.encode_batch_fast(words[low : low + 50_000], add_special_tokens=False):
-                yield np.array(e.ids, "<u4").tobytes()
+                ids = e.ids
+                yield struct.pack(f"<{len(ids)}I", *ids)
 
     return WordCache(encode)
 

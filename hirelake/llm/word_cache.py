@@ -10,33 +10,45 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 _GAP = re.compile(r"(?<=\S) (?=\S)")
+# Where a text has none of these, it can be split at every space.
+_ODD_BLANKS = re.compile(r"\s\s|^\s|\s$")
 _LONGEST = 64
 
 
+def _split(text: str) -> list:
+    return _GAP.split(text) if _ODD_BLANKS.search(text) else text.split(" ")
+
+
 class WordCache:
     """Ids of texts as little-endian 32-bit numbers, by way of their words.
 
-    ``encode`` tokenizes a list of distinct strings. Up to ``limit`` words are
-    remembered between calls; the rest are tokenized once per call.
+    ``encode`` tokenizes a list of distinct strings. Words are remembered in two
+    generations: once ``limit`` words were in use, those not needed since the last
+    such moment are forgotten. So frequent words stay, and memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 300_000):
         self._encode = encode
         self._limit = limit
-        self._known: dict = {}
+        self._used: dict = {}
+        self._older: dict = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        words = [_GAP.split(t) for t in texts]
+        words = [_split(t) for t in texts]
         for w in words:
             w[0] = (w[0],)  # the first word has no space before it
-        new = list({x for w in words for x in w if x not in self._known})
-        found = dict(zip(new, self._encode([x[0] if isinstance(x, tuple) else " " + x for x in new])))
-        known = self._known
-        if len(known) < self._limit:
-            known.update((k, v) for k, v in found.items() if len(k) <= _LONGEST and len(v) <= 4 * _LONGEST)
-        both = known if len(known) >= len(found) and all(k in known for k in new) else {**found}
-        if both is known:
-            return [b"".join(map(known.__getitem__, w)) for w in words]
-        return [b"".join([known[x] if x in known else found[x] for x in w]) for w in words]
+        used, older = self._used, self._older
+        unused = set(chain.from_iterable(words)).difference(used)
+        used.update((x, older[x]) for x in unused if x in older)
+        new = [x for x in unused if x not in used]
+        used.update(zip(new, self._encode([x[0] if isinstance(x, tuple) else " " + x for x in new])))
+        found = [b"".join(map(used.__getitem__, w)) for w in words]
+        for x in new:
+            if len(x) > _LONGEST or len(used[x]) > 4 * _LONGEST:
+                del used[x]
+        if len(used) > self._limit:
+            self._used, self._older = {}, used
+        return found
