@@ -8,6 +8,9 @@ on recomputing an earlier one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,26 +27,43 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _keeping_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage for documents with any further columns: while it runs they go by
+    other names, so it cannot mistake or replace one that is called like its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"_kept{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "lang", "source")}
+        found = stage(spark, docs.withColumnsRenamed(others), sf_dir)
+        return _with_length(found.select(*(others.get(c, c) for c in docs.columns)).toDF(*docs.columns))
+
+    return run_stage
+
+
+@_keeping_columns
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language; those in no known language go."""
     found = language_id.identify(docs, language_id.fit(docs), declared=F.col("lang"), host=F.col("source"))
     found = found.filter(F.col("language") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.col("language")).select(*docs.columns)
+    return found.withColumn("lang", F.col("language"))
 
 
+@_keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return simhash.keep_one_of_each(docs)
 
 
+@_keeping_columns
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that several documents share."""
-    return _with_length(repeated_passages.remove_repeated_passages(docs).select(*docs.columns))
+    return repeated_passages.remove_repeated_passages(docs)
 
 
+@_keeping_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents until each source has its share of all words."""
-    return _with_length(mixing.mixed_documents(docs))
+    return mixing.mixed_documents(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
