@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import currency
-from hirelake.operators import approx, areas, curation, history, learning, listing, loading, postings, quality, reports, suggestions, views
+from hirelake.operators import approx, areas, curation, history, learning, listing, loading, openings, postings, quality, reports, suggestions, views
 from hirelake.operators import dimensions as dims
 from hirelake.plans import etl
 from hirelake.plans.collection import Collection, Curation
@@ -116,6 +116,11 @@ def posting_history(spark: SparkSession, data_dir: str, target: str | None = Non
     return history.versions(spark, folder)
 
 
+def reposted_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real job openings: a job posted again under a new id counts once."""
+    return openings.job_openings(_collection(spark, data_dir, shared=False).vacancies)
+
+
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per day between publication and first landing."""
     return postings.publication_lag(_collection(spark, data_dir, shared=False).staged)

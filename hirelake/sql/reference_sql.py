@@ -401,6 +401,21 @@ MONTHLY_COMPANY_TREND = """
 SELECT company, CAST(date_trunc('month', publish_date) AS DATE) AS month, count(*) AS postings
 FROM vacancies WHERE company IS NOT NULL AND publish_date IS NOT NULL GROUP BY 1, 2
 """
+_JOB = ", ".join(f"trim(regexp_replace(lower({c}), '{WS}+', ' ', 'g'))" for c in ("company", "position", "country", "location"))
+REPOSTED_OPENINGS = rf"""
+SELECT min(h_id) AS opening, arg_min(company, h_id) AS company, arg_min(position, h_id) AS position,
+       arg_min(country, h_id) AS country, arg_min(location, h_id) AS location,
+       count(*) AS postings, min(publish_date) AS first_posted, max(publish_date) AS last_posted
+FROM (
+  SELECT *, sum(starts) OVER (PARTITION BY job ORDER BY publish_date, h_id) AS nth FROM (
+    SELECT *, CASE WHEN publish_date - lag(publish_date) OVER (PARTITION BY job ORDER BY publish_date, h_id) > 30 THEN 1 ELSE 0 END AS starts
+    FROM (SELECT *, row({_JOB}) AS job FROM vacancies
+          WHERE company IS NOT NULL AND position IS NOT NULL AND publish_date IS NOT NULL)))
+GROUP BY job, nth
+UNION ALL
+SELECT h_id, company, position, country, location, 1, publish_date, publish_date FROM vacancies
+WHERE company IS NULL OR position IS NULL OR publish_date IS NULL
+"""
 LISTED_WITHOUT_DOC = """
 SELECT l.run_id, l.id, l.page, l.pos FROM listed l
 WHERE NOT EXISTS (SELECT 1 FROM details d WHERE d.run_id = l.run_id AND d.id = l.id)
@@ -515,6 +530,7 @@ _QUERIES = {
     "salary_by_location": SALARY_BY_LOCATION,
     "monthly_company_trend": MONTHLY_COMPANY_TREND,
     "skill_demand_trend": SKILL_DEMAND_TREND,
+    "reposted_openings": REPOSTED_OPENINGS,
     "listed_without_doc": LISTED_WITHOUT_DOC,
     "publication_lag": PUBLICATION_LAG,
     "salary_outliers": SALARY_OUTLIERS,
