@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ from hirelake.llm.common import stored
 from hirelake.llm.components import connected_components
 
 SEED = 42
+# Shingles of one text hashed at a time.
+_PART = 1 << 16
 # For each byte value, which of its bits are set, highest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -43,21 +45,26 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     if not words:
         return 0
     size = min(shingle, len(words))
-    grams = map(b" ".join, zip(*(words[i:] for i in range(size))))
-    hashes = np.frombuffer(b"".join([xxhash.xxh64_digest(g, SEED) for g in grams]), np.uint8).reshape(-1, 8)
-    ones = np.concatenate([np.bincount(hashes[:, i], minlength=256) @ _BITS for i in range(8)])
-    return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
+    count = len(words) - size + 1
+    ones = np.zeros(64, np.int64)
+    for low in range(0, count, _PART):  # a very long text has millions of shingles
+        part = words[low : low + _PART + size - 1]
+        grams = map(b" ".join, zip(*(part[i:] for i in range(size))))
+        hashes = np.frombuffer(b"".join([xxhash.xxh64_digest(g, SEED) for g in grams]), np.uint8).reshape(-1, 8)
+        ones += np.concatenate([np.bincount(hashes[:, i], minlength=256) @ _BITS for i in range(8)])
+    return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big")
 
 
 def with_fingerprint(docs: DataFrame, text_col: str, out_col: str, shingle: int = 3) -> DataFrame:
     """Add the fingerprint as a signed 64-bit number; only the text column
     travels to Python."""
 
-    @F.pandas_udf(LongType())
-    def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(LongType())
+    def of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            prints = np.fromiter((fingerprint(t, shingle) for t in batch), np.uint64, len(batch))
-            yield pd.Series(prints.view(np.int64))
+            # One text at a time becomes a string of its own.
+            prints = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch), np.uint64, len(batch))
+            yield pa.array(prints.view(np.int64))
 
     return docs.withColumn(out_col, of(text_col))
 
