@@ -26,9 +26,9 @@ from sentencepiece import sentencepiece_model_pb2
 from hirelake.llm.common import slices
 from hirelake.llm.word_cache import WordCache
 
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 # Pairs of pieces remembered by each worker, about 100 bytes each.
-_PAIRS = 1_200_000
+_PAIRS = 400_000
 _SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
@@ -72,7 +72,7 @@ class PieceModel:
             texts[i] = bytes([value])
         self.text = pa.array(texts, pa.binary())
         self._apart: dict[str, bool] = {}
-        self._cached = WordCache(self.encode_words, limit=450_000)
+        self._cached = WordCache(self.encode_words, limit=200_000)
 
     def _merged(self, text: str) -> list[str]:
         """The pieces left when the best-ranked neighbours are joined, the
