@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import currency
+from hirelake.functions.joins import join_dimension
 from hirelake.functions.lookup import dictionary_map, translate
 from hirelake.functions.text import DEFAULT_CITY, DEFAULT_COUNTRY, strip_ws
 from hirelake.schemas import CLEAN_VACANCIES
 from hirelake.sources.landed import Lookups
 
+# Spark looks through a map entry by entry, so larger dictionaries are joined.
+MAP_ENTRIES = 2_000
 NO_SKILLS = "not specified"
 NOT_DISCLOSED = "Not disclosed"
 OTHER_CATEGORY = "Other"
@@ -26,11 +29,24 @@ DEFAULT_SKILL_TYPE = "Technical"
 
 def translate_skill_tokens(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
     """Translate each ';'-separated token of ``column`` (whitespace-trimmed)
-    through ``dictionary``, keeping order and repeats."""
-    df = df.withColumn("_dictionary", dictionary_map(dictionary))
+    through ``dictionary``, keeping order and repeats.
+
+    A dictionary of at most ``MAP_ENTRIES`` entries is looked up in place. A larger
+    one is joined: to the tokens of each distinct list, which are then put together
+    again, so that rows with the same list share the work."""
     tokens = F.transform(F.split(F.col(column), ";", -1), lambda t: strip_ws(t))
-    translated = F.transform(tokens, lambda t: F.coalesce(F.try_element_at("_dictionary", t), t))
-    return df.withColumn(column, F.array_join(translated, ";")).drop("_dictionary")
+    if dictionary.limit(MAP_ENTRIES + 1).count() <= MAP_ENTRIES:
+        df = df.withColumn("_dictionary", dictionary_map(dictionary))
+        translated = F.transform(tokens, lambda t: F.coalesce(F.try_element_at("_dictionary", t), t))
+        return df.withColumn(column, F.array_join(translated, ";")).drop("_dictionary")
+    found = df.select(column).dropna().distinct().select(column, F.posexplode(tokens).alias("_pos", "_token"))
+    entries = dictionary.select(F.col("source").alias("_token"), "target")
+    found = join_dimension(found, entries, "_token", "left", spread_by=[column])
+    token = F.struct("_pos", F.coalesce("target", "_token").alias("name"))
+    in_order = F.sort_array(F.collect_list(token))["name"]
+    lists = found.groupBy(column).agg(F.array_join(in_order, ";").alias("_translated"))
+    joined = join_dimension(df, lists, column, "left")
+    return joined.withColumn(column, F.col("_translated")).select(*df.columns)
 
 
 def salary_range_label(min_usd: str, max_usd: str) -> F.Column:

@@ -1,5 +1,5 @@
-"""Models over postings: the English category from title and skills, and
-salary estimates for postings that do not disclose pay.
+"""Models over postings: the English category from title and skills, salary
+estimates for postings that do not disclose pay, and what each skill adds to pay.
 
 The category model is Spark ML's multinomial logistic regression on hashed
 title words and word pairs. Training aggregates gradients across the
@@ -13,16 +13,21 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, NGram, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.lookup import translate
+from hirelake.functions.text import strip_ws
 from hirelake.operators.curation import OTHER_CATEGORY
+from hirelake.sources.landed import Lookups
 
 NUM_FEATURES = 1 << 16
 PAY_FEATURES = 1 << 14
 PAY_PENALTY = 0.2
+# Weight of the squared premiums against the squared errors of all postings.
+PREMIUM_PENALTY = 10.0
 _WORD_SPLIT = r"(?U)[^\p{L}\p{N}]+"
 
 
@@ -103,3 +108,50 @@ def salary_estimate(postings: DataFrame, archive: DataFrame) -> DataFrame:
     return estimated.select(
         "h_id", "category_en", "location", F.round(est_min, 2).alias("est_min_usd"), F.round(est_max, 2).alias("est_max_usd")
     )
+
+
+def english_skill_names(vacancies: DataFrame, lookups: Lookups) -> DataFrame:
+    """Distinct (h_id, skill_name) of the skill lists of stored vacancies, after both
+    translation passes."""
+    names = vacancies.select("h_id", F.explode(F.array_distinct(F.transform(F.split("skills", ";"), strip_ws))).alias("skill_name"))
+    names = names.filter(F.col("skill_name") != "")
+    for dictionary in ("skill_pass1", "skill_pass2"):
+        names = translate(names, "skill_name", lookups.dictionary(dictionary))
+    return names.distinct()
+
+
+def skill_pay_premium(clean: DataFrame, skills: DataFrame) -> DataFrame:
+    """(skill_name, postings, pay_factor): how much a skill raises or lowers pay
+    between postings alike in category, city and other skills; 1.1 is 10% more.
+
+    ``clean`` holds curated postings, of which those that disclose pay count;
+    ``skills`` the (h_id, skill_name) pairs of postings. The logarithm of the dollar
+    minimum is modelled as a sum of one term for the category, one for the city and one for
+    each skill. A penalty on the terms' squares keeps those of rare skills near 0.
+    Every category, city and skill has a feature of its own, so the model's size,
+    which the Spark driver holds, is that of their distinct names.
+    """
+    paid = clean.filter(F.col("min_salary_usd") > 0).select(
+        "h_id", F.ln("min_salary_usd").alias("pay"),
+        F.array(F.concat(F.lit("category "), "category_en"), F.concat(F.lit("city "), "location")).alias("_place"),
+    )
+    skill_term = F.concat(F.lit("skill "), "skill_name")
+    lists = skills.groupBy("h_id").agg(F.collect_list(skill_term).alias("_skills"))
+    rows = paid.join(lists, "h_id", "left").select(
+        "pay", F.concat("_place", F.coalesce("_skills", F.array().cast("array<string>"))).alias("terms")
+    ).checkpoint()
+    named = rows.select(F.explode("terms").alias("_term")).filter(F.startswith("_term", F.lit("skill ")))
+    demand = named.groupBy("_term").agg(F.count(F.lit(1)).alias("postings")).select(
+        F.substring("_term", len("skill ") + 1, 2**31 - 1).alias("skill_name"), "postings", F.array("_term").alias("terms")
+    )
+    count, spread = rows.agg(F.count(F.lit(1)), F.stddev("pay")).first()
+    if not spread:  # no pay to compare
+        return demand.select("skill_name", "postings", F.lit(1.0).alias("pay_factor"))
+    vectors = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=2**31 - 1).fit(rows)
+    # Spark divides errors by twice the count, and scales the penalty by the spread of the label.
+    model = LinearRegression(
+        labelCol="pay", predictionCol="_pay", regParam=PREMIUM_PENALTY * spread / count, standardization=False,
+        solver="l-bfgs", maxIter=1000, tol=1e-12,
+    ).fit(vectors.transform(rows))
+    scored = model.transform(vectors.transform(demand))
+    return scored.select("skill_name", "postings", F.exp(F.col("_pay") - F.lit(model.intercept)).alias("pay_factor"))

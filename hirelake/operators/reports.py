@@ -300,6 +300,24 @@ def skill_demand_trend(clean_links: DataFrame, clean_skills: DataFrame, clean: D
     return named.groupBy("skill_name", "month").agg(F.count_distinct("h_id").alias("postings"))
 
 
+def year_over_year(clean: DataFrame) -> DataFrame:
+    """Per category and publication month: postings and the median dollar minimum,
+    with the same two figures of the month a year before. These are NULL if the
+    category had no posting in that month."""
+    month = F.struct("category_en", F.trunc("publish_date", "month").alias("month"))
+    dated = clean.filter(F.col("publish_date").isNotNull()).select(month.alias("_month"), "min_salary_usd")
+    counts = dated.groupBy("_month").agg(_count().alias("postings"))
+    months = counts.join(exact_medians(dated, "_month", "min_salary_usd"), "_month", "left").select(
+        "_month.*", "postings", F.col("median").alias("median_min_usd")
+    )
+    number = F.year("month") * 12 + F.month("month")
+    year_before = Window.partitionBy("category_en").orderBy(number).rangeBetween(-12, -12)
+    return months.withColumns({
+        "postings_before": F.first("postings").over(year_before),
+        "median_before": F.first("median_min_usd").over(year_before),
+    })
+
+
 def monthly_company_trend(vacancies: DataFrame) -> DataFrame:
     v = vacancies.filter(F.col("company").isNotNull() & F.col("publish_date").isNotNull())
     return v.groupBy("company", F.trunc("publish_date", "month").alias("month")).agg(_count().alias("postings"))

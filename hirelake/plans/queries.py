@@ -349,6 +349,28 @@ def time_on_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_company_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_company_trend(_collection(spark, data_dir, shared=False).vacancies)
 
+
+def _all_years(spark: SparkSession, data_dir: str, target: str | None) -> Curation:
+    """Curated vacancies of all years, from a store in ``target`` (a fresh folder by
+    default) to which the archive and then the landed collection are added."""
+    landed = LandedData(spark, data_dir)
+    store = loading.TableStore(spark, target or work_dir(spark, "years"))
+    loading.load(store, loading.archived_postings(landed.vacancy_archive))
+    loading.load(store, _collection(spark, data_dir).staged)
+    return Curation({name: store.read(name) for name in STORED_TABLES}, landed.lookups(), materialize=False)
+
+
+def year_over_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each category's months beside the same months a year before."""
+    return reports.year_over_year(_all_years(spark, data_dir, target).vacancies)
+
+
+def skill_pay_premium(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What each skill adds to the pay of postings that are alike otherwise."""
+    years = _all_years(spark, data_dir, target)
+    return learning.skill_pay_premium(years.vacancies, learning.english_skill_names(years.stored_vacancies, years.lookups))
+
+
 # --- Quality and audits ------------------------------------------------------
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:

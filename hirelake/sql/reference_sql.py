@@ -92,7 +92,7 @@ parsed AS (
 ),
 vacancies AS (
   SELECT h_id, title, position, category, publish_date, company, skills, country, location,
-         min_salary, max_salary, currency FROM parsed
+         min_salary, max_salary, currency FROM parsed /* earlier years */
 ),
 companies AS (
   SELECT CAST(row_number() OVER (ORDER BY first_seq) AS INTEGER) AS id, name, website FROM (
@@ -472,6 +472,15 @@ SELECT r.run_id,
 FROM runs r
 """
 
+YEAR_OVER_YEAR = """
+WITH months AS (
+  SELECT category_en, CAST(date_trunc('month', publish_date) AS DATE) AS month, count(*) AS postings,
+         median(CAST(min_salary_usd AS DOUBLE)) AS median_min_usd
+  FROM clean_vacancies WHERE publish_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.*, b.postings AS postings_before, b.median_min_usd AS median_before
+FROM months m LEFT JOIN months b ON b.category_en = m.category_en AND b.month = m.month - INTERVAL 12 MONTH
+"""
 STREAM_DAILY_TREND = """
 SELECT publish_date, count(*) AS postings FROM vacancies WHERE publish_date IS NOT NULL GROUP BY 1
 """
@@ -538,6 +547,7 @@ _QUERIES = {
     "dictionary_gaps": DICTIONARY_GAPS,
     "search_coverage": SEARCH_COVERAGE,
     "run_summary": RUN_SUMMARY,
+    "year_over_year": YEAR_OVER_YEAR,
 }
 
 
@@ -545,12 +555,17 @@ _QUERIES = {
 # listed; the streamed ingest admits every readable document.
 LISTED_ONLY = "EXISTS (SELECT 1 FROM listed l WHERE l.run_id = d.run_id AND l.id = d.id)"
 ANY_READABLE = "TRUE"
+# Vacancies of earlier years, for the jobs that put them before the collected ones.
+EARLIER_YEARS = "WHERE h_id NOT IN (SELECT h_id FROM vacancy_archive) UNION ALL SELECT * FROM vacancy_archive"
+_ALL_YEARS = {"year_over_year"}
 _STREAMED = {"stream_ingest_postings", "stream_daily_trend", "stream_skill_demand"}
 
 
 def query_sql(name: str) -> str:
     """The full statement for one job: the shared expressions, then its select."""
     base = BASE.replace("{admitted}", ANY_READABLE if name in _STREAMED else LISTED_ONLY).strip()
+    if name in _ALL_YEARS:
+        base = base.replace("/* earlier years */", EARLIER_YEARS)
     body = _QUERIES[name].strip()
     if body.upper().startswith("WITH "):
         return f"WITH {base},\n{body[5:]}"

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["posting_docs", "search_pages", "area_roots", "label_map", "skill_classes", "category_allowlist"]
+TABLES = ["posting_docs", "search_pages", "area_roots", "label_map", "skill_classes", "category_allowlist", "vacancy_archive"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
