@@ -62,7 +62,6 @@ class PieceModel:
         if any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in self.scores):
             raise ValueError("the model has pieces that span several words")
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.piece in self.scores}
-        self.longest = max(map(len, self.scores), default=1)
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
         self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), 0)
         self.unknown_score = min(self.scores.values(), default=0.0) - _UNKNOWN_COST
@@ -71,7 +70,13 @@ class PieceModel:
         for value, i in self.bytes.items():
             texts[i] = bytes([value])
         self.text = pa.array(texts, pa.binary())
-        self._apart: dict[str, bool] = {}
+        # Pieces by number from 1; 0 stands for an unknown character and for the start of a word.
+        self._pieces = ["", *self.scores]
+        self._sizes = [1, *map(len, self.scores)]
+        self._values = [self.unknown_score, *self.scores.values()]
+        self._codes = [b"", *(np.array(self.ids[p], "<i4").tobytes() for p in self.scores)]
+        self._endings = self._find_endings()
+        self._apart: dict[int, bool] = {}
         self._cached = WordCache(self.encode_words, limit=200_000)
 
     def _merged(self, text: str) -> list[str]:
@@ -87,43 +92,59 @@ class PieceModel:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        pair = f"{left} {right}"  # no piece holds a space
+    def _find_endings(self) -> dict[str, tuple[int, ...]]:
+        """For each beginning of a piece the pieces that it ends with, the longest first."""
+        numbers = {piece: i for i, piece in enumerate(self._pieces) if i}
+        endings: dict[str, tuple[int, ...]] = {"": ()}
+        for piece in self.scores:
+            for size in range(len(piece), 0, -1):
+                part = piece[:size]
+                if part in endings:
+                    break
+                endings[part] = tuple(numbers[part[i:]] for i in range(size) if part[i:] in numbers)
+        return endings
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        pair = left * len(self._pieces) + right
         known = self._apart.get(pair)
         if known is None:
             if len(self._apart) >= _PAIRS:
                 self._apart.clear()
-            known = self._apart[pair] = self._merged(left + right) == ([left, right] if left else [right])
+            parts = [self._pieces[i] for i in (left, right) if i]
+            known = self._apart[pair] = self._merged("".join(parts)) == parts
         return known
 
-    def _step(self, word: str, end: int, forward: list[tuple[str, float]]) -> tuple[str, float]:
-        """The last piece and total score of the best way to split word[:end]."""
-        best = ("", -np.inf)
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            score = self.scores.get(piece)
-            if score is None:
-                if start < end - 1:
-                    continue
-                score = self.unknown_score
-            last, total = forward[start]
-            if self.merges:
-                if self._stay_apart(last, piece):
-                    return piece, 0.0
-            elif total + score > best[1]:
-                best = (piece, total + score)
+    def _last_merged(self, endings: tuple[int, ...], last: list[int], totals: list[float]) -> tuple[int, float]:
+        """The last piece of a prefix in a merge model; it has no total."""
+        for piece in endings:
+            if self._stay_apart(last[-self._sizes[piece]], piece):
+                return piece, 0.0
+        return 0, 0.0
+
+    def _last_scored(self, endings: tuple[int, ...], last: list[int], totals: list[float]) -> tuple[int, float]:
+        """The last piece and the total of the best way to split a prefix."""
+        if not endings or self._sizes[endings[-1]] > 1:
+            endings = (*endings, 0)  # its last character alone is no piece
+        best = (0, -np.inf)
+        for piece in endings:
+            total = totals[-self._sizes[piece]] + self._values[piece]
+            if total > best[1]:
+                best = (piece, total)
         return best
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
+    def _unknown_code(self, character: str) -> bytes:
+        ids = [self.bytes[b] for b in character.encode()] if self.bytes else [self.unknown]
+        return np.array(ids, "<i4").tobytes()
 
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
         """The ids of each word, as little-endian 32-bit numbers."""
         marked = [w.replace(" ", _SPACE) for w in words]
         out: dict[str, bytes] = {}
-        forward: list[tuple[str, float]] = [("", 0.0)]
+        choose = self._last_merged if self.merges else self._last_scored
+        endings, sizes, codes = self._endings, self._sizes, self._codes
+        # For each prefix of the word: its last piece, its total, and its longest end with
+        # which a piece begins. Every piece that the prefix ends with lies in that end.
+        last, totals, ends = [0], [0.0], [""]
         before = ""
         for word in sorted(set(marked)):
             shared = 0
@@ -131,16 +152,24 @@ class PieceModel:
                 if a != b:
                     break
                 shared += 1
-            del forward[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                forward.append(self._step(word, end, forward))
-            ids: list[int] = []
-            end = len(word)
-            while end:
-                piece = forward[end][0]
-                ids[:0] = self._piece_ids(piece)
-                end -= len(piece)
-            out[word] = np.array(ids, "<i4").tobytes()
+            for forward in (last, totals, ends):
+                del forward[shared + 1 :]
+            end = ends[-1]
+            for character in word[shared:]:
+                end += character
+                while end not in endings:
+                    end = end[1:]
+                piece, total = choose(endings[end], last, totals)
+                last.append(piece)
+                totals.append(total)
+                ends.append(end)
+            found = []
+            at = len(word)
+            while at:
+                piece = last[at]
+                found.append(codes[piece] if piece else self._unknown_code(word[at - 1]))
+                at -= sizes[piece]
+            out[word] = b"".join(reversed(found))
             before = word
         return [out[w] for w in marked]
 
