@@ -1,7 +1,7 @@
 """Approximate reports for very large data.
 
-``approx_skill_demand`` swaps the exact distinct company count for
-HyperLogLog++; ``approx_salary_quantiles`` uses Spark's streaming quantile
+``approx_skill_demand`` swaps the exact distinct company count for a
+HyperLogLog sketch; ``approx_salary_quantiles`` uses Spark's streaming quantile
 sketch; ``approx_top_skills`` finds heavy hitters with a frequent-items sketch.
 """
 
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import skill_names
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size: a standard error of 0.7 %.
+# A sketch of few companies is small, so rare skills take little memory.
+SKETCH_BITS = 14
 # Accuracy parameter of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Names the frequent-items sketch tracks, and the most it reports.
@@ -25,7 +26,7 @@ def approx_skill_demand(vacancies: DataFrame, skills: DataFrame, links: DataFram
     linked = links.join(vacancies.select("h_id", "company"), "h_id")
     per_skill = linked.groupBy("skill_id").agg(
         F.count(F.lit(1)).alias("vacancy_count"),
-        F.approx_count_distinct("company", DISTINCT_RSD).alias("company_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("company", SKETCH_BITS)).alias("company_count"),
     )
     return per_skill.join(skills.select(F.col("id").alias("skill_id"), "name"), "skill_id").select(
         F.col("name").alias("skill_name"), "vacancy_count", "company_count"

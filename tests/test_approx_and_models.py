@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from hirelake.operators import approx
 from hirelake.operators.learning import salary_estimate
 from hirelake.plans import queries
 from hirelake.plans.collection import Curation
@@ -60,3 +61,15 @@ def test_salary_estimates_beat_the_median(spark, data_root):
         F.avg(F.abs(F.ln("est_min_usd") - F.col("true"))), F.avg(F.abs(F.lit(middle) - F.col("true")))
     ).first()
     assert error < 0.85 * of_median
+
+
+def test_sketches_of_few_companies_are_small(spark):
+    # Every tenth posting names no company. The links are made up.
+    postings = spark.range(4000).select(F.col("id").alias("h_id"), F.when(F.col("id") % 10 > 0, F.format_string("c%s", F.col("id") % 7)).alias("company"))
+    links = postings.select("h_id", (F.col("h_id") % 400).cast("int").alias("skill_id"))
+    skills = spark.range(400).select(F.col("id").cast("int").alias("id"), F.format_string("s%s", "id").alias("name"))
+    found = approx.approx_skill_demand(postings, skills, links)
+    # A sketch of a fixed size would take as much for a rare skill as for a common one.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().toString()
+    rows = {r["skill_name"]: (r["vacancy_count"], r["company_count"]) for r in found.collect()}
+    assert rows["s0"] == (10, 0) and rows["s1"] == (10, 7)
