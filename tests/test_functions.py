@@ -76,3 +76,11 @@ def test_dense_ids_match_sorting(spark):
     assert {r["k"]: r["id"] for r in ranged.collect()} == expected
     windowed = with_dense_ids(df, ["k", "pos"])
     assert {r["k"]: r["id"] for r in windowed.collect()} == expected
+
+
+def test_stored_copies_are_columnar(spark):
+    ids = with_dense_ids(spark.range(50).withColumn("wide", F.repeat(F.lit("x"), 100)), ["id"], id_col="n")
+    plan = ids.select("n")._jdf.queryExecution().executedPlan().toString()
+    # Only what a step uses is read.
+    assert "FileScan parquet" in plan and "wide" not in plan
+    assert [r["n"] for r in ids.orderBy("id").collect()] == list(range(1, 51))
