@@ -47,6 +47,18 @@ def test_single_report_reads_only_needed_columns(spark, small_dir):
     assert doc_scans and all("key_skills" not in line and "specializations" not in line for line in doc_scans)
 
 
+def test_only_parsed_values_of_documents_are_shuffled(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        steps = _plan(queries.parse_postings(spark, small_dir)).split("\n\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [s for s in steps if ") Exchange" in s.strip().split("\n")[0]]
+    assert any("published" in s for s in shuffles)
+    assert all("professional_roles" not in s and "specializations" not in s for s in shuffles)
+
+
 @pytest.mark.parametrize("name", ["vw_vacancies_full", "vw_daily_posting_trend", "salary_by_location", "category_share"])
 def test_reports_start_no_job_before_their_result_is_read(spark, small_dir, name):
     spark.sparkContext.setJobGroup(f"planning {name}", name)
