@@ -149,15 +149,24 @@ def posting_changes(docs: DataFrame, keys: DataFrame) -> DataFrame:
     two runs' parsed rows differ (NULLs compare equal).
     """
     per_run = first_copies(docs, keys=keys, per=["run_id"])
-    parsed = per_run.select(*parsed_columns(), "run_id")
-    content = F.struct(*[F.col(c) for c in VACANCY_COLUMNS])
+    # Runs are compared by digests, so that no content is moved again.
+    parsed = per_run.select(*parsed_columns(), "run_id").select(
+        "h_id", "run_id", F.unhex(content_digest(VACANCY_COLUMNS)).alias("content"), "min_salary", "max_salary", "currency"
+    )
     pay = F.struct("min_salary", "max_salary", "currency")
-    changes = parsed.groupBy("h_id").agg(
-        F.count_distinct("run_id").alias("runs"),
-        F.count_distinct(content).alias("versions"),
+    # Dealt by posting once, for both groupings.
+    versions = parsed.repartition("h_id").groupBy("h_id", "content").agg(
+        F.count(F.lit(1)).alias("runs"),
         F.min("run_id").alias("first_run"),
         F.max("run_id").alias("last_run"),
-        (F.count_distinct(pay) > 1).alias("salary_changed"),
+        F.first(pay).alias("pay"),
+    )
+    changes = versions.groupBy("h_id").agg(
+        F.sum("runs").alias("runs"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("first_run").alias("first_run"),
+        F.max("last_run").alias("last_run"),
+        (F.min("pay") != F.max("pay")).alias("salary_changed"),
     )
     return changes.filter(F.col("versions") >= 2)
 

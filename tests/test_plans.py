@@ -59,6 +59,13 @@ def test_only_parsed_values_of_documents_are_shuffled(spark, small_dir):
     assert all("professional_roles" not in s and "specializations" not in s for s in shuffles)
 
 
+def test_versions_are_compared_without_moving_content(spark, small_dir):
+    steps = _plan(queries.posting_changes(spark, small_dir)).split("\n\n")
+    assert not [s for s in steps if ") Expand" in s.strip().split("\n")[0]]
+    dealt = [s for s in steps if ") Exchange" in s.strip().split("\n")[0] and "REPARTITION_BY_COL" in s]
+    assert len(dealt) == 1 and "content" in dealt[0] and "position" not in dealt[0]
+
+
 @pytest.mark.parametrize("name", ["vw_vacancies_full", "vw_daily_posting_trend", "salary_by_location", "category_share"])
 def test_reports_start_no_job_before_their_result_is_read(spark, small_dir, name):
     spark.sparkContext.setJobGroup(f"planning {name}", name)
