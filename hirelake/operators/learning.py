@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.lookup import translate
 from hirelake.functions.text import strip_ws
 from hirelake.operators.curation import OTHER_CATEGORY
+from hirelake.session import stored_copy
 from hirelake.sources.landed import Lookups
 
 NUM_FEATURES = 1 << 16
@@ -52,17 +53,19 @@ def category_from_title(labelled: DataFrame, holdout_mod: int = 5) -> DataFrame:
     rows = _features(labelled.filter(F.col("title").isNotNull())).withColumn(
         "held_out", (F.col("h_id") % holdout_mod) == 0
     )
+    tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
+    # Training reads the features several times, and scoring once more.
+    rows = stored_copy(tf.transform(rows).select("h_id", "held_out", "category_en", "features"), "features")
     train = rows.filter(~F.col("held_out") & (F.col("category_en") != OTHER_CATEGORY))
     indexer = StringIndexer(inputCol="category_en", outputCol="label", stringOrderType="alphabetAsc")
-    tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", family="multinomial", maxIter=50, regParam=0.001
     )
-    model = Pipeline(stages=[indexer, tf, lr]).fit(train)
+    model = Pipeline(stages=[indexer, lr]).fit(train)
     labels = model.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     # The indexer is only needed for training; scoring uses features alone.
-    scored = model.stages[2].transform(model.stages[1].transform(rows))
+    scored = model.stages[1].transform(rows)
     return to_name.transform(scored).select("h_id", "held_out", "predicted")
 
 
