@@ -101,7 +101,10 @@ def relevant_postings(prepared: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def translate_companies(relevant: DataFrame, lookups: Lookups) -> DataFrame:
-    """Company names through the company dictionary; a miss keeps the name."""
+    """Company names through the company dictionary; a miss keeps the name. Reports
+    that read no companies leave the column out."""
+    if "company" not in relevant.columns:
+        return relevant
     return translate(relevant, "company", lookups.dictionary("company")).select(*_clean_columns(relevant))
 
 

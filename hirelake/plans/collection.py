@@ -39,17 +39,25 @@ class Tables(Mapping):
 class Collection:
     """Stored tables derived from landed search pages and posting documents."""
 
-    def __init__(self, docs: DataFrame, pages: DataFrame, materialize: bool = True, page_cap: int | None = None):
-        """``page_cap`` limits the result pages read of each run, for a trial."""
+    def __init__(
+        self, docs: DataFrame, pages: DataFrame, materialize: bool = True, page_cap: int | None = None,
+        columns: list[str] | None = None,
+    ):
+        """``page_cap`` limits the result pages read of each run, for a trial.
+        ``columns`` names the staged columns that the job reads, if not all: others
+        are neither parsed nor moved."""
         self.page_cap = page_cap
+        self.columns = columns
         self.docs = docs
         self.pages = pages
         self.materialize = materialize
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = True) -> "Collection":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, materialize: bool = True, columns: list[str] | None = None
+    ) -> "Collection":
         landed = LandedData(spark, folder)
-        return cls(landed.posting_docs, landed.search_pages, materialize=materialize)
+        return cls(landed.posting_docs, landed.search_pages, materialize=materialize, columns=columns)
 
     @property
     def spark(self) -> SparkSession:
@@ -81,6 +89,8 @@ class Collection:
     @cached_property
     def staged(self) -> DataFrame:
         staged = postings.staged_postings(self.first)
+        if self.columns:
+            staged = staged.select(*self.columns)
         if self.materialize:
             # Every stored table and report reads this; storing it
             # computes listing, admission and deduplication once. None of them

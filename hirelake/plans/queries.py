@@ -36,6 +36,19 @@ def _curation(spark: SparkSession, data_dir: str, shared: bool = True) -> Curati
     return Curation.of(_collection(spark, data_dir, shared), LandedData(spark, data_dir).lookups())
 
 
+# What curating postings and their skills reads of the staged postings, unless a
+# report shows titles, companies or skill lists.
+SKILL_COLUMNS = ["h_id", "first_seq", "category", "publish_date", "location", "min_salary", "max_salary", "currency", "skill_names"]
+
+
+def _skill_curation(spark: SparkSession, data_dir: str, also: tuple[str, ...] = ()) -> Curation:
+    """The curation for reports on skills. Only ``SKILL_COLUMNS`` and those named in
+    ``also`` are parsed. Clean postings are not stored: each step computes the few
+    columns that it reads of them."""
+    c = Collection.from_folder(spark, data_dir, columns=[*SKILL_COLUMNS, *also])
+    return Curation(c.stored_tables(), LandedData(spark, data_dir).lookups(), c, materialize=False)
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean postings, without their skill lists, for a report that reads them once."""
     vacancies = _collection(spark, data_dir, shared=False).vacancies.drop("skills")
@@ -317,7 +330,7 @@ def salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_demand_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _curation(spark, data_dir)
+    cur = _skill_curation(spark, data_dir)
     return reports.skill_demand_by_category(cur.links, cur.skills, cur.vacancies)
 
 

@@ -23,6 +23,13 @@ def stored(monkeypatch):
     return found
 
 
+@pytest.mark.parametrize("name", ["skill_demand_by_category"])
+def test_skill_reports_store_no_titles_or_skill_lists(spark, small_dir, stored, name):
+    getattr(queries, name)(spark, small_dir)
+    assert stored
+    assert not any(columns & {"title", "position", "skills"} for columns in stored)
+
+
 def test_title_features_are_computed_once(spark, small_dir, stored):
     queries.category_from_title(spark, small_dir)
     assert stored == [{"h_id", "held_out", "category_en", "features"}]
