@@ -13,23 +13,24 @@ documents; ``read_tokens`` reads them back through that index.
 from __future__ import annotations
 
 import json
-import os
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.llm.column_tokens import ColumnTokenizer
 from hirelake.llm.common import slices
 from hirelake.llm.files import new_file, open_storage
-from hirelake.llm.word_cache import WordCache
 
 # Tokens gathered for one file at most, unless a single document has more.
 FILE_TOKENS = 1 << 23
 _SLICE = 4 << 20
+# Characters split into words at a time. Each distinct word is encoded once in them.
+_TEXT_SLICE = 16 << 20
 # Bits between two entries of a rank directory.
 _RANK_BITS = 512
 _HEADER = 256
@@ -96,20 +97,9 @@ class TokenFile:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> WordCache:
-    """One tokenizer per Python worker, with the words it has seen."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for low in range(0, len(words), 50_000):
-            for e in tokenizer.encode_batch_fast(words[low : low + 50_000], add_special_tokens=False):
-                ids = e.ids
-                yield struct.pack(f"<{len(ids)}I", *ids)
-
-    return WordCache(encode)
+def _tokenizer(definition: str) -> ColumnTokenizer:
+    """One tokenizer per Python worker."""
+    return ColumnTokenizer(definition)
 
 
 def write_tokens(
@@ -151,9 +141,9 @@ def write_tokens(
 
         total = 0
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for low, high in slices([len(t or "") for t in texts], _SLICE):
-                part = [f + end for f in encode([t or "" for t in texts[low:high]])]
+            texts = batch.column(1).fill_null("")
+            for low, high in slices(pc.utf8_length(texts).to_pylist(), _TEXT_SLICE):
+                part = [f + end for f in encode(texts.slice(low, high - low))]
                 size = sum(map(len, part)) // 4
                 if found and total + size > FILE_TOKENS:
                     yield flush()

@@ -12,14 +12,14 @@ import re
 from collections.abc import Callable, Iterable
 from itertools import chain
 
-_GAP = re.compile(r"(?<=\S) (?=\S)")
+GAP = re.compile(r"(?<=\S) (?=\S)")
 # Where a text has none of these, it can be split at every space.
 _ODD_BLANKS = re.compile(r"\s\s|^\s|\s$")
 _LONGEST = 64
 
 
 def _split(text: str) -> list:
-    return _GAP.split(text) if _ODD_BLANKS.search(text) else text.split(" ")
+    return GAP.split(text) if _ODD_BLANKS.search(text) else text.split(" ")
 
 
 class WordCache:

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hirelake.llm import html_text, language_id, mixing, repeated_passages, sentence_pieces, simhash, style_rules, token_store, warc
+from hirelake.llm.column_tokens import ColumnTokenizer
 from hirelake.session import work_dir
 
 DOCS = "doc_id long, text string, source string, id string"
@@ -328,6 +329,37 @@ def test_token_files_round_trip(spark, rows, monkeypatch):
     assert token_store.read_tokens(empty).count() == 0
 
 
+def test_new_words_share_calls_of_the_tokenizer(monkeypatch):
+    import tokenizers
+
+    with open(model_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    library = tokenizers.Tokenizer.from_str(definition)
+    calls = []
+
+    class Counting:
+        from_str = staticmethod(lambda _: Counting())
+        get_vocab = staticmethod(library.get_vocab)
+
+        @staticmethod
+        def encode_batch_fast(texts, **options):
+            calls.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    rng = random.Random(3)
+    # Made up for the test: odd blanks, signs and a special token in any order.
+    parts = ["a", "bc", " ", " ", "\n", "\t", "\xa0", "\u3000", "\x85", "\x1c", ".", "é", "'s", "<|endoftext|>"]
+    odd = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3000)]
+    plain = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(50)]
+    encode = ColumnTokenizer(definition)
+    for texts in (plain, odd):
+        ids = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert encode(pa.array(texts, pa.string())) == ids
+        if texts is plain:
+            assert len(calls) < 500  # for 5,000 different words
+
+
 # --- Archives ----------------------------------------------------------------
 
 def test_archives_round_trip(spark):
